@@ -189,3 +189,60 @@ def build_store(
     save_store(store, namespace, location).collect()
     report.write.mode("overwrite").format("parquet").saveAsTable(f"`{namespace}`.`violation_report`")
     return spark.table(f"`{namespace}`.`violation_report`")
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'medicines' AS table_name, medicine_id AS key, COUNT(*) AS row_count FROM medicines GROUP BY 2 HAVING COUNT(*) > 1 OR medicine_id IS NULL
+UNION ALL SELECT 'batches', batch_id, COUNT(*) FROM batches GROUP BY 2 HAVING COUNT(*) > 1 OR batch_id IS NULL
+UNION ALL SELECT 'members', member_id, COUNT(*) FROM members GROUP BY 2 HAVING COUNT(*) > 1 OR member_id IS NULL
+UNION ALL SELECT 'invoices', invoice_id, COUNT(*) FROM invoices GROUP BY 2 HAVING COUNT(*) > 1 OR invoice_id IS NULL
+UNION ALL SELECT 'invoice_lines', line_id, COUNT(*) FROM invoice_lines GROUP BY 2 HAVING COUNT(*) > 1 OR line_id IS NULL
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT 'batches' AS table_name, batch_id AS key, 'medicine_id' AS column_name, medicine_id AS value FROM batches
+  WHERE medicine_id IS NOT NULL AND medicine_id NOT IN (SELECT medicine_id FROM medicines WHERE medicine_id IS NOT NULL)
+UNION ALL SELECT 'invoices', invoice_id, 'member_id', member_id FROM invoices
+  WHERE member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM members WHERE member_id IS NOT NULL)
+UNION ALL SELECT 'invoice_lines', line_id, 'invoice_id', invoice_id FROM invoice_lines
+  WHERE invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT invoice_id FROM invoices WHERE invoice_id IS NOT NULL)
+UNION ALL SELECT 'invoice_lines', line_id, 'batch_id', batch_id FROM invoice_lines
+  WHERE batch_id IS NOT NULL AND batch_id NOT IN (SELECT batch_id FROM batches WHERE batch_id IS NOT NULL)
+"""
+
+NOT_NULL_VIOLATIONS_SQL = """
+SELECT 'batches' AS table_name, batch_id AS key, 'stock_quantity' AS column_name FROM batches WHERE stock_quantity IS NULL
+UNION ALL SELECT 'batches', batch_id, 'wholesale_price' FROM batches WHERE wholesale_price IS NULL
+UNION ALL SELECT 'batches', batch_id, 'retail_price' FROM batches WHERE retail_price IS NULL
+UNION ALL SELECT 'members', member_id, 'name' FROM members WHERE name IS NULL
+UNION ALL SELECT 'invoice_lines', line_id, 'quantity_sold' FROM invoice_lines WHERE quantity_sold IS NULL
+UNION ALL SELECT 'invoice_lines', line_id, 'price_at_sale' FROM invoice_lines WHERE price_at_sale IS NULL
+UNION ALL SELECT 'invoice_lines', line_id, 'line_total' FROM invoice_lines WHERE line_total IS NULL
+"""
+
+# Over-long text only: the stored money columns are decimal(10,2) and always fit.
+DOMAIN_VIOLATIONS_SQL = """
+WITH v AS (
+  SELECT 'medicines' AS t, medicine_id AS key, 'medicine_id' AS c, medicine_id AS value, 10 AS n FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'brand_name', brand_name, 150 FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'active_ingredient', active_ingredient, 500 FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'category', category, 150 FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'manufacturer', manufacturer, 150 FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'dosage_form', dosage_form, 100 FROM medicines
+  UNION ALL SELECT 'medicines', medicine_id, 'requires_prescription', requires_prescription, 50 FROM medicines
+  UNION ALL SELECT 'batches', batch_id, 'batch_id', batch_id, 15 FROM batches
+  UNION ALL SELECT 'batches', batch_id, 'medicine_id', medicine_id, 10 FROM batches
+  UNION ALL SELECT 'batches', batch_id, 'supplier_name', supplier_name, 100 FROM batches
+  UNION ALL SELECT 'members', member_id, 'member_id', member_id, 10 FROM members
+  UNION ALL SELECT 'members', member_id, 'name', name, 100 FROM members
+  UNION ALL SELECT 'members', member_id, 'phone_number', phone_number, 15 FROM members
+  UNION ALL SELECT 'invoices', invoice_id, 'invoice_id', invoice_id, 15 FROM invoices
+  UNION ALL SELECT 'invoices', invoice_id, 'member_id', member_id, 10 FROM invoices
+  UNION ALL SELECT 'invoices', invoice_id, 'payment_method', payment_method, 50 FROM invoices
+  UNION ALL SELECT 'invoices', invoice_id, 'cashier_id', cashier_id, 10 FROM invoices
+  UNION ALL SELECT 'invoice_lines', line_id, 'line_id', line_id, 20 FROM invoice_lines
+  UNION ALL SELECT 'invoice_lines', line_id, 'invoice_id', invoice_id, 15 FROM invoice_lines
+  UNION ALL SELECT 'invoice_lines', line_id, 'batch_id', batch_id, 15 FROM invoice_lines
+)
+SELECT t AS table_name, key, c AS column_name, value FROM v WHERE value IS NOT NULL AND length(value) > n
+"""

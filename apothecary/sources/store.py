@@ -169,3 +169,19 @@ def save_store(store: Store, namespace: str, location: str | None = None) -> Dat
     return table_row_counts(saved).select(
         F.concat(F.lit(f"{namespace}."), F.col("table_name")).alias("table_name"), "row_count"
     )
+
+
+SCAN_MEDICINES_SQL = "SELECT * FROM medicines"
+SCAN_BATCHES_SQL = "SELECT * FROM batches"
+SCAN_MEMBERS_SQL = "SELECT * FROM members"
+SCAN_INVOICES_SQL = "SELECT * FROM invoices"
+SCAN_INVOICE_LINES_SQL = "SELECT * FROM invoice_lines"
+CONFORM_MEMBERS_SQL = "SELECT * FROM members"
+
+LOAD_STORE_SQL = """
+SELECT 'medicines' AS table_name, COUNT(*) AS row_count FROM medicines
+UNION ALL SELECT 'batches', COUNT(*) FROM batches
+UNION ALL SELECT 'members', COUNT(*) FROM members
+UNION ALL SELECT 'invoices', COUNT(*) FROM invoices
+UNION ALL SELECT 'invoice_lines', COUNT(*) FROM invoice_lines
+"""
