@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apothecary.operators import baskets, integrity
+from apothecary.operators import baskets, integrity, sketches
 from apothecary.plans import inventory, marketing, members, operations, sales
 from apothecary.sources.store import Store, conform, scan_table, table_row_counts
 from apothecary.sources.schema import TABLE_NAMES
@@ -320,3 +320,18 @@ def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# Approximate summaries
+
+
+def approx_distinct_members_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_members_monthly(open_store(spark, folder))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_invoice_value_quantiles(open_store(spark, folder))
+
+
+def approx_distinct_buyers_per_medicine(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_per_medicine(open_store(spark, folder))
