@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.operators import baskets, integrity, sketches
-from apothecary.plans import inventory, marketing, members, operations, sales
+from apothecary.plans import inventory, marketing, members, models, operations, sales
 from apothecary.sources.store import Store, conform, scan_table, table_row_counts
 from apothecary.sources.schema import TABLE_NAMES
 
@@ -335,3 +335,30 @@ def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_distinct_buyers_per_medicine(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_buyers_per_medicine(open_store(spark, folder))
+
+
+# Learned analyses
+
+# The churn and demand jobs score as of the start of a held-out span at the
+# end of the history, so each run can be checked against what happened next.
+CHURN_HOLDOUT_DAYS = 90
+DEMAND_HOLDOUT_DAYS = 30
+
+
+def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+    store, as_of = _dated(spark, folder)
+    return models.member_segments(store, as_of)
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    store, end = _dated(spark, folder)
+    return models.churn_prediction(store, end - dt.timedelta(days=CHURN_HOLDOUT_DAYS), CHURN_HOLDOUT_DAYS)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    store, end = _dated(spark, folder)
+    return models.demand_forecast(store, end - dt.timedelta(days=DEMAND_HOLDOUT_DAYS), DEMAND_HOLDOUT_DAYS)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(open_store(spark, folder))
