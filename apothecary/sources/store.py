@@ -79,7 +79,9 @@ def conform(raw: DataFrame, table: str | TableSpec) -> DataFrame:
         source = _source_column(raw, spec, field.name)
         if source is None:
             default = spec.defaults.get(field.name)
-            value = F.lit(default).cast(field.dataType)
+            # Parsing the default from text keeps the column nullable, as declared.
+            text = None if default is None else str(default)
+            value = F.lit(text).cast("string").try_cast(field.dataType)
         elif raw.schema[source].dataType == field.dataType:
             value = F.col(f"`{source}`")
         else:
