@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from apothecary.functions.measures import month_label
 from apothecary.sources.schema import INVOICE_LINES, INVOICES
 from apothecary.streaming.common import batch_folder, read_arriving, read_batches, run
 
 
+# Partition column of the stored invoices: the 'yyyy-MM' of the sale time.
+SALE_MONTH = "sale_month"
+
+
 def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
@@ -29,20 +34,27 @@ def ingest_invoices(
 
     A row resent verbatim, in the same or a later file, is stored once: each
     micro-batch is made distinct and anti-joined (null-safe, all columns)
-    against the rows already stored by earlier batches. Rows are never
-    repaired. The batch's own earlier output is excluded from that check and
-    replaced, so a replayed batch writes the same rows again.
+    against the rows already stored by earlier batches. Stored rows are
+    partitioned by sale month, and a resent row has the same sale time, so
+    each batch reads back only the months it touches (a calendar-bounded
+    list). Rows are never repaired. The batch's own earlier output is excluded
+    from the check and replaced, so a replayed batch writes the same rows again.
     """
     columns = INVOICES.columns
+    stored_schema = T.StructType([*INVOICES.schema.fields, T.StructField(SALE_MONTH, T.StringType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).distinct()
-        stored = read_batches(spark, table_dir, INVOICES.schema, exclude_batch=batch_id)
+        rows = batch.select(*columns).distinct().withColumn(SALE_MONTH, month_label())
+        stored = read_batches(spark, table_dir, stored_schema, exclude_batch=batch_id)
         if stored is not None:
-            keys = rows.select("invoice_id").distinct()
-            candidates = stored.join(keys, "invoice_id", "left_semi")
+            months = [r[0] for r in rows.select(SALE_MONTH).distinct().collect()]
+            known = [m for m in months if m is not None]
+            in_months = F.col(SALE_MONTH).isin(known) if known else F.lit(False)
+            if None in months:
+                in_months = in_months | F.col(SALE_MONTH).isNull()
+            candidates = stored.filter(in_months).select(*columns)
             rows = rows.join(candidates, _same_row(rows, candidates, columns), "left_anti")
-        rows.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
+        rows.write.mode("overwrite").partitionBy(SALE_MONTH).parquet(batch_folder(table_dir, batch_id))
 
     stream = read_arriving(spark, "invoices", source_dir, max_files_per_trigger)
     return run(stream.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
@@ -50,7 +62,8 @@ def ingest_invoices(
 
 def read_ingested_invoices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored invoices table written by :func:`ingest_invoices`."""
-    stored = read_batches(spark, table_dir, INVOICES.schema)
+    stored_schema = T.StructType([*INVOICES.schema.fields, T.StructField(SALE_MONTH, T.StringType())])
+    stored = read_batches(spark, table_dir, stored_schema)
     if stored is None:
         return spark.createDataFrame([], INVOICES.schema)
     return stored.select(*INVOICES.columns)
