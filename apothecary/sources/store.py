@@ -7,8 +7,6 @@ DataFrames built in memory.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,40 +14,71 @@ from pyspark.sql import types as T
 from apothecary.sources.schema import TABLE_NAMES, TABLES, TableSpec
 
 
-@dataclass(frozen=True)
 class Store:
-    """The five tables of one pharmacy data set, already conformed."""
+    """The five tables of one pharmacy data set, already conformed.
+
+    Tables may be given as DataFrames or as zero-argument loaders; a loader
+    runs the first time its table is used, so a job that reads two tables
+    never opens the other three.
+    """
 
-    medicines: DataFrame
-    batches: DataFrame
-    members: DataFrame
-    invoices: DataFrame
-    invoice_lines: DataFrame
+    def __init__(self, medicines, batches, members, invoices, invoice_lines):
+        self._sources = {
+            "medicines": medicines,
+            "batches": batches,
+            "members": members,
+            "invoices": invoices,
+            "invoice_lines": invoice_lines,
+        }
+        self._loaded: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(f"unknown table {name!r}; expected one of {TABLE_NAMES}")
-        return getattr(self, name)
+        if name not in self._loaded:
+            source = self._sources[name]
+            self._loaded[name] = source if isinstance(source, DataFrame) else source()
+        return self._loaded[name]
+
+    medicines = property(lambda self: self.table("medicines"))
+    batches = property(lambda self: self.table("batches"))
+    members = property(lambda self: self.table("members"))
+    invoices = property(lambda self: self.table("invoices"))
+    invoice_lines = property(lambda self: self.table("invoice_lines"))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
 
     @property
     def spark(self) -> SparkSession:
-        return self.medicines.sparkSession
+        for name in TABLE_NAMES:
+            if name in self._loaded:
+                return self._loaded[name].sparkSession
+        return self.table("medicines").sparkSession
+
+    def __repr__(self) -> str:
+        return f"Store(loaded={sorted(self._loaded)})"
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, format: str = "parquet") -> "Store":
-        """Reads ``{folder}/{table}.{format}`` for each of the five tables."""
-        suffix = "parquet" if format == "parquet" else format
-        return load_store(
-            spark, {name: f"{folder.rstrip('/')}/{name}.{suffix}" for name in TABLE_NAMES}, format
+        """Reads ``{folder}/{table}.{format}`` for each of the five tables, on first use."""
+        root = folder.rstrip("/")
+        return cls(
+            **{
+                name: (lambda n=name: load_table(spark, n, f"{root}/{n}.{format}", format))
+                for name in TABLE_NAMES
+            }
         )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Store":
         """Reads the five catalog tables saved under ``namespace``."""
-        return cls(**{n: conform(spark.table(f"{namespace}.{n}"), TABLES[n]) for n in TABLE_NAMES})
+        return cls(
+            **{
+                n: (lambda n=n: conform(spark.table(f"`{namespace}`.`{n}`"), TABLES[n]))
+                for n in TABLE_NAMES
+            }
+        )
 
 
 def _spec(table: str | TableSpec) -> TableSpec:
@@ -101,18 +130,19 @@ def load_table(
 ) -> DataFrame:
     """Reads one table with its declared columns and types.
 
-    Parquet files written with the declared schema are read with that schema
-    given explicitly, so no inference runs and Catalyst can prune columns and
-    push filters into the scan. Files with other names or types (CamelCase
-    columns, text CSV) are read as they are and conformed, so a value that
-    does not fit its type is read as null instead of failing the job.
+    Parquet files already in the declared layout are used as read, so
+    Catalyst prunes columns and pushes filters straight into the scan. Files
+    with other names or types (CamelCase columns, text CSV) are conformed, so
+    a value that does not fit its type is read as null instead of failing.
     """
     spec = _spec(table)
+    # Parquet stores its schema in the file footer, so reading it costs no
+    # inference pass; a file already in the declared layout is used as read.
     if format == "parquet":
-        file_schema = spark.read.parquet(path).schema
-        if _matches_declared(file_schema, spec):
-            return spark.read.schema(spec.schema).parquet(path)
-        return conform(spark.read.parquet(path), spec)
+        found = spark.read.parquet(path)
+        if _matches_declared(found.schema, spec):
+            return found
+        return conform(found, spec)
     if format == "csv":
         raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
         return conform(raw, spec)
