@@ -17,6 +17,7 @@ order on a unique key or first collapse equal values into one weighted row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -44,6 +45,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the session's checkpoint folder and returns it read back, lineage cut.
+
+    A reliable checkpoint computes its input once to count it and again to
+    write the files; keeping the rows in memory (spilling to disk) for the
+    moment in between makes that one computation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def ordered_prefix(
     df: DataFrame,
     order: list[Column],
@@ -60,16 +76,14 @@ def ordered_prefix(
     Weights default to 1 and null weights count as 0.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.coalesce(weight if weight is not None else F.lit(1), F.lit(0))
-    tagged = (
+    tagged = checkpointed(
         df.withColumn(f"{prefix}w", w)
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(f"{prefix}mid", F.monotonically_increasing_id())
         .withColumn(f"{prefix}part", F.shiftright(F.col(f"{prefix}mid"), _LOW_BITS))
-        .checkpoint(eager=True)
     )
     part_totals = tagged.groupBy(f"{prefix}part").agg(
         F.sum(f"{prefix}w").alias(f"{prefix}pw"), F.count(F.lit(1)).alias(f"{prefix}pn")
