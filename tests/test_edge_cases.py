@@ -195,6 +195,33 @@ def test_market_basket_orientation_and_same_brand(spark):
     assert out == {("B", "A"): 3, ("A", "A"): 2}
 
 
+def test_market_basket_slices_large_invoices_exactly(spark):
+    # Made-up lines: one large invoice V1, a small V2, repeated rows, a null line id
+    # and a brand stored twice, so slicing meets copies, ties and nulls.
+    brands = ["A", "B", "C", None]
+    medicines = [(f"M{i}", b, None, None, None, None, None) for i, b in enumerate(brands)]
+    medicines.append(("M1", "B", None, None, None, None, None))
+    batches = [(f"B{i}", f"M{i}", None, 1, D("1"), D("1"), None, None) for i in range(len(brands))]
+    lines = [(f"L{i:02d}", "V1", f"B{(i * 7) % 4}", 1, D("1"), D("1")) for i in range(40)]
+    lines += [("L05", "V1", "B1", 1, D("1"), D("1")), (None, "V1", "B2", 1, D("1"), D("1"))]
+    lines += [("L90", "V2", "B0", 1, D("1"), D("1")), ("L91", "V2", "B1", 1, D("1"), D("1"))]
+    s = make_store(spark, medicines=medicines, batches=batches, invoice_lines=lines)
+
+    brand_rows = {}
+    for mid, brand, *_ in medicines:
+        brand_rows.setdefault(mid, []).append(brand)
+    joined = [(inv, lid, b) for lid, inv, bid, *_ in lines for b in brand_rows[f"M{bid[1:]}"]]
+    expected = {}
+    for inv_a, la, ba in joined:
+        for inv_b, lb, bb in joined:
+            if inv_a == inv_b and la is not None and lb is not None and la < lb:
+                expected[(ba, bb)] = expected.get((ba, bb), 0) + 1
+
+    for slice_lines in (3, 7, 2048):
+        got = {(r[0], r[1]): r[2] for r in rows(marketing.market_basket(s, n=100, slice_lines=slice_lines))}
+        assert got == expected
+
+
 def test_expiry_campaign_flag_parsing(store):
     out = rows(marketing.expiry_campaign(store, AS_OF))
     # M1 ('0') has B1 with 0 days left; M3 (' No ') has expired B4; C1 (60 points) bought both.
