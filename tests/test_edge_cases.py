@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from apothecary.operators import baskets as baskets_op
 from apothecary.operators import integrity
 from apothecary.plans import inventory, marketing, members, operations, sales
 from tests.fixtures import T, edge_store, make_store
@@ -266,3 +267,32 @@ def test_domain_violations_on_raw_text(spark):
         ("batches", "B2", "wholesale_price", "1.005"),
         ("members", "C1", "name", "Zoë" * 34),
     ])
+
+
+def test_product_pairs_slices_large_baskets_exactly(spark):
+    # Made-up baskets: V1 holds every medicine (some on several lines and
+    # batches), V2 and V3 hold a few; a null medicine and a null invoice are ignored.
+    batches = [(f"B{i}", f"M{i % 9}", None, 1, D("1"), D("1"), None, None) for i in range(12)]
+    batches.append(("BN", None, None, 1, D("1"), D("1"), None, None))
+    lines = [(f"L{i:02d}", "V1", f"B{i % 12}", 1, D("1"), D("1")) for i in range(30)]
+    lines += [("LN", "V1", "BN", 1, D("1"), D("1")), ("LX", None, "B1", 1, D("1"), D("1"))]
+    lines += [(f"W{i}", "V2", f"B{i}", 1, D("1"), D("1")) for i in (1, 2, 3, 3)]
+    lines += [(f"X{i}", "V3", f"B{i}", 1, D("1"), D("1")) for i in (2, 3, 10)]
+    s = make_store(spark, batches=batches, invoice_lines=lines)
+
+    medicine = {b[0]: b[1] for b in batches}
+    baskets = {}
+    for _, inv, bid, *_ in lines:
+        if inv is not None and medicine[bid] is not None:
+            baskets.setdefault(inv, set()).add(medicine[bid])
+    counts = {}
+    for items in baskets.values():
+        for x in items:
+            for y in items:
+                if x < y:
+                    counts[(x, y)] = counts.get((x, y), 0) + 1
+    expected = {p: c for p, c in counts.items() if c >= 2}
+
+    for slice_lines in (2, 5, 2048):
+        got = {(r[0], r[1]): r[2] for r in rows(baskets_op.product_pairs_unordered(s, slice_lines=slice_lines))}
+        assert got == expected
