@@ -43,6 +43,8 @@ ORDER_TEXTS = 4000
 FREQUENT = 4
 #: Rows of a join side that are sent to all tasks at most; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Sets of a connected group that are compared in one task.
+CELL_SETS = 500
 _BATCH_BYTES = 8 << 20
 
 
@@ -114,49 +116,74 @@ def _pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a["set"], b["set"]).alias("a"), F.greatest(a["set"], b["set"]).alias("b")]
 
 
+def _cells(pairs: DataFrame) -> DataFrame:
+    """Adds to each pair the cell in which it is compared.
+
+    A cell holds the pairs of one connected group of sets. Large groups are cut into stretches
+    of sets, and each pair of stretches is a cell of its own, so no cell holds more than about
+    twice ``CELL_SETS`` sets.
+    """
+    groups = component_labels(pairs)
+    cuts = groups.groupBy("label").agg(F.ceil(F.count("*") / CELL_SETS).alias("cuts"))
+    part = {c: F.pmod(F.xxhash64(c), F.col("cuts")) for c in ("a", "b")}
+    return (
+        pairs.join(groups.withColumnRenamed("vertex", "a"), "a")
+        .join(cuts, "label")
+        .select(
+            F.xxhash64("label", F.least(*part.values()), F.greatest(*part.values())).alias("cell"), "a", "b"
+        )
+    )
+
+
 def _links(
     pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int
 ) -> DataFrame:
     """Those pairs of sets whose full overlap is large enough.
 
-    The sets are built again from one text each, for the sets in question only.
+    The sets in question are built again, from one text each, and go once to every cell that
+    compares them.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    needed = written(wanted.join(classes.select("set", "text_key"), "set"), "compared-sets")
+    pairs = written(_cells(pairs), "cells")
+    members = pairs.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set"))
+    members = members.distinct()
+    needed = members.select("set").distinct().join(classes.select("set", "text_key"), "set")
+    needed = written(needed, "compared-sets")
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
     rows = texts.join(needed, "text_key").select("set", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for whole in batches:
             for batch in slices_by_size(whole, "text", _BATCH_BYTES):
-                ids = batch.column("set").to_pylist()
-                new = [i for i, key in enumerate(ids) if not (key in seen or seen.add(key))]
-                part = batch.take(pa.array(new, pa.int64()))
+                first = {key: i for i, key in enumerate(batch.column("set").to_pylist())}
+                part = batch.take(pa.array(first.values(), pa.int64()))
                 grams = [own.tobytes() for own in _sets(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("set"), pa.array(grams, pa.binary())], names=["set", "grams"]
                 )
 
+    def compare(sets: pa.Table, pairs: pa.Table) -> pa.Table:
+        grams = {
+            key: np.frombuffer(own.as_py(), dtype=np.uint64)
+            for key, own in zip(sets["set"].to_pylist(), sets["grams"], strict=True)
+        }
+        similar = []
+        for x, y in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            a, b = grams[x], grams[y]
+            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+            shared = int(np.count_nonzero(a[at] == b))
+            similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
     built = rows.mapInArrow(build, "set long, grams binary").dropDuplicates(["set"])
-    sets = written(built, "set-grams")
-    both = pairs.join(sets.select(F.col("set").alias("a"), F.col("grams").alias("of_a")), "a").join(
-        sets.select(F.col("set").alias("b"), F.col("grams").alias("of_b")), "b"
+    return (
+        members.join(built, "set")
+        .select("at", "set", "grams")
+        .groupBy("at")
+        .cogroup(pairs.groupBy("cell"))
+        .applyInArrow(compare, "a long, b long")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                a, b = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
-                at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                shared = int(np.count_nonzero(a[at] == b))
-                similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
-
 
 def near_duplicate_components(
     documents: DataFrame,
@@ -231,7 +258,9 @@ def near_duplicate_components(
         .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
     )
-    more_links = _links(written(more, "pairs"), classes, texts, shingle_words, percent)
+    more_links = written(
+        _links(written(more, "pairs"), classes, texts, shingle_words, percent), "similar"
+    )
     labels = component_labels(first_links.union(more_links))
 
     label = F.coalesce("label", "set")
