@@ -44,7 +44,7 @@ FREQUENT = 4
 #: Rows of a join side that are sent to all tasks at most; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Sets of a connected group that are compared in one task.
-CELL_SETS = 500
+CELL_SETS = 2000
 _BATCH_BYTES = 8 << 20
 
 
@@ -144,22 +144,24 @@ def _links(
     compares them.
     """
     pairs = written(_cells(pairs), "cells")
-    members = pairs.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set"))
-    members = members.distinct()
-    needed = members.select("set").distinct().join(classes.select("set", "text_key"), "set")
+    members = pairs.select("cell", F.explode(F.array("a", "b")).alias("set"))
+    needed = (
+        members.groupBy("set")
+        .agg(F.collect_set("cell").alias("cells"))
+        .join(classes.select("set", "row_key"), "set")
+    )
     needed = written(needed, "compared-sets")
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
-    rows = texts.join(needed, "text_key").select("set", "text")
+    rows = texts.join(needed, "row_key").select("set", "cells", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices_by_size(whole, "text", _BATCH_BYTES):
-                first = {key: i for i, key in enumerate(batch.column("set").to_pylist())}
-                part = batch.take(pa.array(first.values(), pa.int64()))
+            for part in slices_by_size(whole, "text", _BATCH_BYTES):
                 grams = [own.tobytes() for own in _sets(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set"), pa.array(grams, pa.binary())], names=["set", "grams"]
+                    [part.column("set"), part.column("cells"), pa.array(grams, pa.binary())],
+                    names=["set", "cells", "grams"],
                 )
 
     def compare(sets: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -175,10 +177,9 @@ def _links(
             similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    built = rows.mapInArrow(build, "set long, grams binary").dropDuplicates(["set"])
     return (
-        members.join(built, "set")
-        .select("at", "set", "grams")
+        rows.mapInArrow(build, "set long, cells array<long>, grams binary")
+        .select(F.explode("cells").alias("at"), "set", "grams")
         .groupBy("at")
         .cogroup(pairs.groupBy("cell"))
         .applyInArrow(compare, "a long, b long")
@@ -203,12 +204,12 @@ def near_duplicate_components(
     it has one. All rows stay; the text column is left out and input columns of the added
     names are replaced.
     """
-    ids, key = free_name(documents, "row"), "text_key"
+    ids, key = free_name(documents, "row"), "row_key"
     rest = other_columns(documents, ["n_shingles", "component_id", text_col])
     rows = documents.select(
         F.struct(*rest).alias(ids),
         F.col(id_col).alias("own_id"),
-        F.xxhash64(text_col).alias(key),
+        F.xxhash64(id_col, text_col).alias(key),
         F.col(text_col).alias("text"),
     )
     texts = rows.select(key, "text")
