@@ -9,6 +9,8 @@ computed:
   a column among the first few, whose number follows from the row's size, so the product of
   this narrow block yields all candidates. Sizes and places bound the overlap a candidate
   could reach, and those below are discarded;
+* candidates must share a minimum of columns in a slightly wider block, which also follows from
+  their sizes; this discards long texts that share some phrase by chance;
 * rows already connected through others are not compared again: first every column's rows
   meet one pivot row, then only rows of different components meet.
 
@@ -18,7 +20,7 @@ collisions of 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,15 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].view(np.int64))
 
 
+def _least_shared(size: int) -> int:
+    """How many of their first columns two similar sets share at least.
+
+    A set of this size can miss (100 - percent) percent of its columns in a similar one. So
+    if its head holds that many columns and some more, at least those more are shared.
+    """
+    return size // 40 + 1 if size else 0
+
+
 def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams found in several texts of a bounded sample, and in how many."""
     texts = documents.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
@@ -93,7 +104,7 @@ def _described(documents: DataFrame, text_col: str, n: int, percent: int) -> Dat
                         own = own[np.argsort(np.where(at >= 0, times[at], 0), kind="stable")]
                     keys.append(_set_hash(own) if len(own) else None)
                     sizes.append(len(own))
-                    first = len(own) + 1 - -(-len(own) * percent // 100) if len(own) else 0
+                    first = len(own) - -(-len(own) * percent // 100) + _least_shared(len(own))
                     heads.append(own[:first].view(np.int64))
                 ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
                 head = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *heads]))
@@ -135,57 +146,88 @@ def _cells(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int
-) -> DataFrame:
-    """Those pairs of sets whose full overlap is large enough.
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted arrays have in common."""
+    return int(np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b))
+
+
+def _compared(pairs: DataFrame, columns_of: Callable[[DataFrame], DataFrame], similar: Callable) -> DataFrame:
+    """Those pairs for which ``similar`` holds, given both sets' sizes and sorted columns.
 
-    The sets in question are built again, from one text each, and go once to every cell that
-    compares them.
+    ``columns_of`` takes the sets in question with their cells and adds size and columns; each
+    set goes once to every cell that compares it.
     """
     pairs = written(_cells(pairs), "cells")
     members = pairs.select("cell", F.explode(F.array("a", "b")).alias("set"))
-    needed = (
-        members.groupBy("set")
-        .agg(F.collect_set("cell").alias("cells"))
-        .join(classes.select("set", "row_key"), "set")
-    )
-    needed = written(needed, "compared-sets")
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
-    rows = texts.join(needed, "row_key").select("set", "cells", "text")
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for part in slices_by_size(whole, "text", _BATCH_BYTES):
-                grams = [own.tobytes() for own in _sets(part.column("text"), n)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("set"), part.column("cells"), pa.array(grams, pa.binary())],
-                    names=["set", "cells", "grams"],
-                )
+    members = members.groupBy("set").agg(F.collect_set("cell").alias("cells"))
 
     def compare(sets: pa.Table, pairs: pa.Table) -> pa.Table:
-        grams = {
-            key: np.frombuffer(own.as_py(), dtype=np.uint64)
-            for key, own in zip(sets["set"].to_pylist(), sets["grams"], strict=True)
+        known = {
+            key: (size, np.sort(np.frombuffer(own.as_py(), dtype=np.int64)))
+            for key, size, own in zip(
+                sets["set"].to_pylist(), sets["size"].to_pylist(), sets["columns"], strict=True
+            )
         }
-        similar = []
-        for x, y in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
-            a, b = grams[x], grams[y]
-            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-            shared = int(np.count_nonzero(a[at] == b))
-            similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        ends = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)
+        kept = [similar(*known[a], *known[b]) for a, b in ends]
+        return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (
-        rows.mapInArrow(build, "set long, cells array<long>, grams binary")
-        .select(F.explode("cells").alias("at"), "set", "grams")
+    return written(
+        columns_of(members)
+        .select(F.explode("cells").alias("at"), "set", "size", "columns")
         .groupBy("at")
         .cogroup(pairs.groupBy("cell"))
-        .applyInArrow(compare, "a long, b long")
+        .applyInArrow(compare, "a long, b long"),
+        "similar",
     )
 
 
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs of sets whose full overlap is large enough.
+
+    First the heads are compared, then the whole sets of the pairs left, built again from one
+    text each.
+    """
+
+    def heads(members: DataFrame) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                packed = [head.values.to_numpy().tobytes() for head in batch.column("head")]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("set", "cells", "size")), pa.array(packed, pa.binary())],
+                    names=["set", "cells", "size", "columns"],
+                )
+
+        found = members.join(classes, "set").select("set", "cells", "size", "head")
+        return found.mapInArrow(pack, "set long, cells array<long>, size long, columns binary")
+
+    def whole(members: DataFrame) -> DataFrame:
+        needed = written(members.join(classes.select("set", "size", "row_key"), "set"), "compared-sets")
+        if needed.count() <= BROADCAST_ROWS:
+            needed = F.broadcast(needed)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices_by_size(batch, "text", _BATCH_BYTES):
+                    packed = [own.tobytes() for own in _sets(part.column("text"), n)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part.column(c) for c in ("set", "cells", "size")), pa.array(packed, pa.binary())],
+                        names=["set", "cells", "size", "columns"],
+                    )
+
+        found = texts.join(needed, "row_key").select("set", "cells", "size", "text")
+        return found.mapInArrow(build, "set long, cells array<long>, size long, columns binary")
+
+    def may_link(size_a: int, a: np.ndarray, size_b: int, b: np.ndarray) -> bool:
+        return _shared(a, b) >= min(_least_shared(size_a), _least_shared(size_b))
+
+    def linked(size_a: int, a: np.ndarray, size_b: int, b: np.ndarray) -> bool:
+        shared = _shared(a, b)
+        return 100 * shared >= percent * (size_a + size_b - shared)
+
+    return _compared(_compared(pairs, heads, may_link), whole, linked)
+
+
 def near_duplicate_components(
     documents: DataFrame,
     text_col: str = "text",
@@ -222,7 +264,8 @@ def near_duplicate_components(
         ),
         "classes",
     )
-    index = classes.select("set", "size", F.posexplode("head").alias("place", "gram"))
+    first = F.expr(f"cast(size - (size * {percent} + 99) div 100 + 1 as int)")
+    index = classes.select("set", "size", F.posexplode(F.slice("head", 1, first)).alias("place", "gram"))
     shared = index.groupBy("gram").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     entry = F.struct("place", "size", "set").alias("entry")
     block = written(index.join(shared.select("gram"), "gram").select("gram", entry), "index-block")
@@ -236,7 +279,7 @@ def near_duplicate_components(
         .distinct(),
         "pairs",
     )
-    first_links = written(_links(first_pairs, classes, texts, shingle_words, percent), "similar")
+    first_links = _links(first_pairs, classes, texts, shingle_words, percent)
     labels = component_labels(first_links)
 
     # Rows of a column that are not in its pivot's component meet all rows outside their own.
@@ -259,9 +302,7 @@ def near_duplicate_components(
         .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
     )
-    more_links = written(
-        _links(written(more, "pairs"), classes, texts, shingle_words, percent), "similar"
-    )
+    more_links = _links(written(more, "pairs"), classes, texts, shingle_words, percent)
     labels = component_labels(first_links.union(more_links))
 
     label = F.coalesce("label", "set")
