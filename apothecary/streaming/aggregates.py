@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +12,7 @@ from apothecary.functions.measures import money_sum, month_label
 from apothecary.streaming.common import (
     batch_folder,
     instant_wall_clock,
+    is_missing_path,
     read_arriving,
     read_batches,
     run,
@@ -19,10 +21,10 @@ from apothecary.streaming.common import (
 
 
 def _complete_to_folder(result: DataFrame, out_dir: str):
-    # In complete mode every micro-batch carries the whole result, so the
-    # latest batch simply replaces the output folder.
+    # In complete mode every micro-batch carries the whole result, a few rows. Each goes to a
+    # version of its own as one file, so readers always find the last complete one.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/version={batch_id}")
 
     return result.writeStream.outputMode("complete").foreachBatch(write_batch)
 
@@ -57,10 +59,16 @@ def stream_monthly_revenue(
 
 
 def read_result(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The latest published result, or no rows before the first; other read errors are raised."""
+    versioned = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(out_dir)
-    except Exception:
+        versions = spark.read.schema(versioned).parquet(out_dir)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
+    latest = versions.agg(F.max("version").alias("v")).first()["v"]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version")
 
 
 PEAK_HOURS_SCHEMA = T.StructType(
