@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apothecary.sources.schema import TABLE_NAMES, TABLES, TableSpec
-from apothecary.sources.store import Store, conform, save_store, table_row_counts
+from apothecary.sources.store import Store, conform, save_store, source_column, table_row_counts
 
 CHECKS = ("primary_key", "foreign_key", "not_null", "domain")
 
@@ -88,9 +88,8 @@ def not_null_violations(store: Store) -> DataFrame:
 def _domain_tests(raw: DataFrame, spec: TableSpec) -> list[Column]:
     """One struct(column_name, value) per raw column value breaking its declared domain."""
     tests: list[Column] = []
-    present = {c.lower(): c for c in raw.columns}
     for field in spec.schema.fields:
-        source = present.get(field.name.lower())
+        source = source_column(raw, spec, field.name)
         if source is None:
             continue
         col = F.col(f"`{source}`")
@@ -130,7 +129,7 @@ def domain_violations(store: Store | dict[str, DataFrame]) -> DataFrame:
         tests = _domain_tests(raw, spec)
         if not tests:
             continue
-        key_col = {c.lower(): c for c in raw.columns}.get(spec.key.lower(), spec.key)
+        key_col = source_column(raw, spec, spec.key) or spec.key
         parts.append(
             raw.select(
                 F.col(f"`{key_col}`").cast("string").alias("key"),

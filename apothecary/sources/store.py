@@ -85,7 +85,7 @@ def _spec(table: str | TableSpec) -> TableSpec:
     return table if isinstance(table, TableSpec) else TABLES[table]
 
 
-def _source_column(raw: DataFrame, spec: TableSpec, column: str) -> str | None:
+def source_column(raw: DataFrame, spec: TableSpec, column: str) -> str | None:
     """Finds the raw column holding ``column``: its declared name or an alias, any case."""
     by_lower = {c.lower(): c for c in raw.columns}
     for candidate in (column, *spec.aliases.get(column, ())):
@@ -105,7 +105,7 @@ def conform(raw: DataFrame, table: str | TableSpec) -> DataFrame:
     spec = _spec(table)
     cols: list[Column] = []
     for field in spec.schema.fields:
-        source = _source_column(raw, spec, field.name)
+        source = source_column(raw, spec, field.name)
         if source is None:
             default = spec.defaults.get(field.name)
             # Parsing the default from text keeps the column nullable, as declared.
@@ -130,16 +130,19 @@ def load_table(
 ) -> DataFrame:
     """Reads one table with its declared columns and types.
 
+    Parquet parts of a folder may hold different columns: all are read, and rows
+    whose part lacks a column that others have get null there.
+
     Parquet files already in the declared layout are used as read, so
     Catalyst prunes columns and pushes filters straight into the scan. Files
     with other names or types (CamelCase columns, text CSV) are conformed, so
     a value that does not fit its type is read as null instead of failing.
     """
     spec = _spec(table)
-    # Parquet stores its schema in the file footer, so reading it costs no
-    # inference pass; a file already in the declared layout is used as read.
+    # Parquet stores its schema in the file footers, so merging them reads no
+    # rows; files already in the declared layout are used as read.
     if format == "parquet":
-        found = spark.read.parquet(path)
+        found = spark.read.option("mergeSchema", True).parquet(path)
         if _matches_declared(found.schema, spec):
             return found
         return conform(found, spec)
