@@ -112,7 +112,6 @@ def balanced_shards(
         "range",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
-        F.col("n").alias("range_bytes"),
     )
     by_key = Window.partitionBy("range").orderBy("content", "tie")
     copies = Window.partitionBy("range", "content")
