@@ -9,8 +9,10 @@ computed:
   a column among the first few, whose number follows from the row's size, so the product of
   this narrow block yields all candidates. Sizes and places bound the overlap a candidate
   could reach, and those below are discarded;
-* candidates must share a minimum of columns in a slightly wider block, which also follows from
-  their sizes; this discards long texts that share some phrase by chance;
+* every row has an outline: its columns dealt over about as many bits, each telling whether their
+  number is odd. Bits that differ between two rows stand for columns that only one of them has,
+  which bounds the overlap from above; this discards long texts that share some phrase by chance
+  without moving their columns;
 * rows already connected through others are not compared again: first every column's rows
   meet one pivot row, then only rows of different components meet.
 
@@ -62,13 +64,19 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].view(np.int64))
 
 
-def _least_shared(size: int) -> int:
-    """How many of their first columns two similar sets share at least.
+def _outline(grams: np.ndarray) -> bytes:
+    """For each of about as many bits as there are n-grams, whether an odd number of them fall on it."""
+    bits = max(64, 1 << (len(grams).bit_length() - 1)) if len(grams) else 64
+    on = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(on.astype(np.uint8), bitorder="little").tobytes()
 
-    A set of this size can miss (100 - percent) percent of its columns in a similar one. So
-    if its head holds that many columns and some more, at least those more are shared.
-    """
-    return size // 40 + 1 if size else 0
+
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two outlines differ, the longer one folded to the length of the other."""
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
 
 
 def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,32 +94,39 @@ def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray,
 
 
 def _described(documents: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
-    """Adds to each document the hash and size of its set, and the set's first columns."""
+    """Adds to each document the hash, size and outline of its set, and the set's first columns."""
     common, times = _frequent(documents, text_col, n)
     rest = [c for c in documents.columns if c != text_col]
     kinds = dict(documents.dtypes)
     schema = ", ".join(
-        [*(f"`{c}` {kinds[c]}" for c in rest), "set long, n_shingles long, head array<long>"]
+        [*(f"`{c}` {kinds[c]}" for c in rest), "set long, n_shingles long, outline binary, head array<long>"]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices_by_size(whole, text_col, _BATCH_BYTES):
-                keys, sizes, heads = [], [], []
+                keys, sizes, outlines, heads = [], [], [], []
                 for own in _sets(batch.column(text_col), n):
                     at = places_in(common, own)
                     if (at >= 0).any():
                         own = own[np.argsort(np.where(at >= 0, times[at], 0), kind="stable")]
                     keys.append(_set_hash(own) if len(own) else None)
                     sizes.append(len(own))
-                    first = len(own) - -(-len(own) * percent // 100) + _least_shared(len(own))
+                    outlines.append(_outline(own))
+                    first = len(own) - -(-len(own) * percent // 100) + 1
                     heads.append(own[:first].view(np.int64))
                 ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
                 head = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *heads]))
                 columns = [batch.column(c) for c in rest]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), head],
-                    names=[*rest, "set", "n_shingles", "head"],
+                    [
+                        *columns,
+                        pa.array(keys, pa.int64()),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(outlines, pa.binary()),
+                        head,
+                    ],
+                    names=[*rest, "set", "n_shingles", "outline", "head"],
                 )
 
     return documents.mapInArrow(run, schema)
@@ -151,10 +166,10 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b))
 
 
-def _compared(pairs: DataFrame, columns_of: Callable[[DataFrame], DataFrame], similar: Callable) -> DataFrame:
-    """Those pairs for which ``similar`` holds, given both sets' sizes and sorted columns.
+def _compared(pairs: DataFrame, numbers_of: Callable[[DataFrame], DataFrame], similar: Callable) -> DataFrame:
+    """Those pairs for which ``similar`` holds, given both sets' sizes and packed numbers.
 
-    ``columns_of`` takes the sets in question with their cells and adds size and columns; each
+    ``numbers_of`` takes the sets in question with their cells and adds size and numbers; each
     set goes once to every cell that compares it.
     """
     pairs = written(_cells(pairs), "cells")
@@ -163,9 +178,9 @@ def _compared(pairs: DataFrame, columns_of: Callable[[DataFrame], DataFrame], si
 
     def compare(sets: pa.Table, pairs: pa.Table) -> pa.Table:
         known = {
-            key: (size, np.sort(np.frombuffer(own.as_py(), dtype=np.int64)))
+            key: (size, np.frombuffer(own.as_py(), dtype=np.uint64))
             for key, size, own in zip(
-                sets["set"].to_pylist(), sets["size"].to_pylist(), sets["columns"], strict=True
+                sets["set"].to_pylist(), sets["size"].to_pylist(), sets["numbers"], strict=True
             )
         }
         ends = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)
@@ -173,8 +188,8 @@ def _compared(pairs: DataFrame, columns_of: Callable[[DataFrame], DataFrame], si
         return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return written(
-        columns_of(members)
-        .select(F.explode("cells").alias("at"), "set", "size", "columns")
+        numbers_of(members)
+        .select(F.explode("cells").alias("at"), "set", "size", "numbers")
         .groupBy("at")
         .cogroup(pairs.groupBy("cell"))
         .applyInArrow(compare, "a long, b long"),
@@ -185,21 +200,12 @@ def _compared(pairs: DataFrame, columns_of: Callable[[DataFrame], DataFrame], si
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of sets whose full overlap is large enough.
 
-    First the heads are compared, then the whole sets of the pairs left, built again from one
+    First the outlines are compared, then the whole sets of the pairs left, built again from one
     text each.
     """
 
-    def heads(members: DataFrame) -> DataFrame:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = [head.values.to_numpy().tobytes() for head in batch.column("head")]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("set", "cells", "size")), pa.array(packed, pa.binary())],
-                    names=["set", "cells", "size", "columns"],
-                )
-
-        found = members.join(classes, "set").select("set", "cells", "size", "head")
-        return found.mapInArrow(pack, "set long, cells array<long>, size long, columns binary")
+    def outlines(members: DataFrame) -> DataFrame:
+        return members.join(classes, "set").select("set", "cells", "size", F.col("outline").alias("numbers"))
 
     def whole(members: DataFrame) -> DataFrame:
         needed = written(members.join(classes.select("set", "size", "row_key"), "set"), "compared-sets")
@@ -212,20 +218,22 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, perce
                     packed = [own.tobytes() for own in _sets(part.column("text"), n)]
                     yield pa.RecordBatch.from_arrays(
                         [*(part.column(c) for c in ("set", "cells", "size")), pa.array(packed, pa.binary())],
-                        names=["set", "cells", "size", "columns"],
+                        names=["set", "cells", "size", "numbers"],
                     )
 
         found = texts.join(needed, "row_key").select("set", "cells", "size", "text")
-        return found.mapInArrow(build, "set long, cells array<long>, size long, columns binary")
+        return found.mapInArrow(build, "set long, cells array<long>, size long, numbers binary")
+
+    def enough(shared: int, size_a: int, size_b: int) -> bool:
+        return 100 * shared >= percent * (size_a + size_b - shared)
 
     def may_link(size_a: int, a: np.ndarray, size_b: int, b: np.ndarray) -> bool:
-        return _shared(a, b) >= min(_least_shared(size_a), _least_shared(size_b))
+        return enough((size_a + size_b - _differing_bits(a, b)) // 2, size_a, size_b)
 
     def linked(size_a: int, a: np.ndarray, size_b: int, b: np.ndarray) -> bool:
-        shared = _shared(a, b)
-        return 100 * shared >= percent * (size_a + size_b - shared)
+        return enough(_shared(a, b), size_a, size_b)
 
-    return _compared(_compared(pairs, heads, may_link), whole, linked)
+    return _compared(_compared(pairs, outlines, may_link), whole, linked)
 
 
 def near_duplicate_components(
@@ -260,12 +268,14 @@ def near_duplicate_components(
         described.where(F.col("set").isNotNull())
         .groupBy("set")
         .agg(
-            F.first("n_shingles").alias("size"), F.first("head").alias("head"), F.min(key).alias(key)
+            F.first("n_shingles").alias("size"),
+            F.first("outline").alias("outline"),
+            F.first("head").alias("head"),
+            F.min(key).alias(key),
         ),
         "classes",
     )
-    first = F.expr(f"cast(size - (size * {percent} + 99) div 100 + 1 as int)")
-    index = classes.select("set", "size", F.posexplode(F.slice("head", 1, first)).alias("place", "gram"))
+    index = classes.select("set", "size", F.posexplode("head").alias("place", "gram"))
     shared = index.groupBy("gram").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     entry = F.struct("place", "size", "set").alias("entry")
     block = written(index.join(shared.select("gram"), "gram").select("gram", entry), "index-block")

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from apothecary.llm import near_duplicates
 from apothecary.llm.components import component_labels
 
@@ -58,3 +60,17 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.vertex: r.label for r in component_labels(links).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_outlines_never_overstate_the_difference():
+    draw = np.random.default_rng(3)
+    for size in (1, 40, 64, 127, 128, 700, 5000):
+        grams = draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        a = grams[:size]
+        for start in (0, 1, size // 8, size):
+            b = grams[start : start + size + size // 10]
+            packed = [np.frombuffer(near_duplicates._outline(x), dtype=np.uint64) for x in (a, b)]
+            differ = near_duplicates._differing_bits(*packed)
+            assert differ <= len(np.setxor1d(a, b))
+            if start == size >= 700:
+                assert differ > 0.2 * size
