@@ -9,6 +9,7 @@ import pytest
 
 from apothecary import jobs
 from apothecary.operators import baskets
+from apothecary.plans import models
 from apothecary.sources.store import Store
 from tests.conftest import duck_for
 
@@ -138,3 +139,36 @@ def test_frequent_itemsets_match_brute_force(spark):
     assert rules.keys() == want.keys()
     assert all(abs(rules[k] - want[k]) < 1e-12 for k in want)
     assert isinstance(store, Store)
+
+
+def test_heavy_buyers_do_not_raise_what_others_ask_for(spark):
+    bought = spark.createDataFrame([(1,), (9,), (10,), (29,), (1546,), (20000,)], "_b long")
+    for row in models.candidates_asked(bought, 10).collect():
+        assert row["_b"] + 11 <= row["_ask"] < 2 * (row["_b"] + 11)
+
+
+def test_recommendations_are_complete_beside_a_buyer_of_nearly_everything(spark):
+    # Made-up sales: 30 listed medicines and 15 unlisted ones; M0 buys all but two of the listed.
+    from decimal import Decimal as D
+
+    from tests.fixtures import make_store
+
+    listed = [f"P{i:02}" for i in range(30)]
+    unlisted = [f"X{i:02}" for i in range(15)]
+    baskets_of = {"M0": listed[:28], "M1": listed[:3], "M2": unlisted, "M3": [listed[5], *unlisted[:4]]}
+    baskets_of["M4"] = listed[28:]
+    store = make_store(
+        spark,
+        medicines=[(m, m, None, None, None, None, None) for m in listed],
+        batches=[(f"B{m}", m, None, 1, D("1"), D("1"), None, None) for m in listed + unlisted],
+        invoices=[(f"V{m}", m, None, D("1"), None, None) for m in baskets_of],
+        invoice_lines=[
+            (f"L{m}{i}", f"V{m}", f"B{i}", 1, D("1"), D("1")) for m, items in baskets_of.items() for i in items
+        ],
+    )
+    got = {m: set() for m in baskets_of}
+    for row in models.product_recommendations(store, n=10).collect():
+        got[row["member_id"]].add(row["medicine_id"])
+    assert got["M0"] == {"P28", "P29"}
+    for member in ("M1", "M2", "M3"):
+        assert len(got[member]) == 10 and got[member] <= set(listed) - set(baskets_of[member])
