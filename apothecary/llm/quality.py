@@ -192,7 +192,8 @@ def cotrained(texts: pa.Array, tags: list[pa.Array], labels: np.ndarray, rounds:
 
     Every fifth labelled text is kept back for calibration.
     """
-    numbers = _shares(texts)
+    parts = slices_by_size(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", _BATCH_BYTES)
+    numbers = np.concatenate([np.zeros((0, _NUMBERS)), *(_shares(part.column("text")) for part in parts)])
     edges = np.quantile(numbers, np.arange(1, STEPS + 1) / (STEPS + 1), axis=0).T
     views = [_content(texts), _page(numbers, tags, edges)]
     given = np.flatnonzero(labels >= 0)
