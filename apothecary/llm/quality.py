@@ -134,28 +134,43 @@ def _shares(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _page(numbers: np.ndarray, tags: list[pa.Array], edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of text and feature: the step of each number and the hash of each tag."""
-    n = len(numbers)
-    steps = [np.searchsorted(edges[k], numbers[:, k]) + k * (STEPS + 1) for k in range(_NUMBERS)]
+def _tags(tags: list[pa.Array], n: int) -> np.ndarray:
+    """One feature for each tag of each page: the hash of its value, 0 for none."""
     every_byte = np.ones(256, dtype=bool)
+    out = np.zeros((n, len(tags)), dtype=np.int64)
     for k, tag in enumerate(tags):
         found = words_of(tag, every_byte)
-        hashed = np.zeros(n, dtype=np.int64)
-        hashed[found.counts() > 0] = (found.hashes >> np.uint64(34)).astype(np.int64)
-        steps.append(hashed + ((k + 1) << 32))
-    return np.tile(np.arange(n), len(steps)), np.concatenate(steps)
+        out[found.counts() > 0, k] = (found.hashes >> np.uint64(34)).astype(np.int64)
+        out[:, k] += (k + 1) << 32
+    return out
+
+
+def _page(numbers: np.ndarray, tags: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of text and feature: the step of each number and the feature of each tag."""
+    steps = [np.searchsorted(edges[k], numbers[:, k]) + k * (STEPS + 1) for k in range(_NUMBERS)]
+    steps += list(tags.T)
+    return np.tile(np.arange(len(numbers)), len(steps)), np.concatenate(steps)
+
+
+def _numbered(rows: np.ndarray, features: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose feature enough texts have, with features as places in a sorted list."""
+    known, times = np.unique(features, return_counts=True)
+    known = known[times >= least].astype(np.int64)
+    if not len(known):
+        return rows[:0], np.zeros(0, dtype=np.int32), known
+    place = np.minimum(np.searchsorted(known, features), len(known) - 1).astype(np.int32)
+    common = known[place] == features
+    return rows[common], place[common], known
 
 
-def _fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, used: np.ndarray) -> View:
+def _fit(rows: np.ndarray, column: np.ndarray, known: np.ndarray, labels: np.ndarray, used: np.ndarray) -> View:
     """Logistic regression on present features by adaptive gradient steps with a small penalty."""
-    number = np.full(len(labels), -1)
-    number[used] = np.arange(np.count_nonzero(used))
-    taken = number[rows] >= 0
-    rows, features, labels = number[rows[taken]], features[taken], labels[used]
-    known, column, times = np.unique(features, return_inverse=True, return_counts=True)
+    number = np.cumsum(used, dtype=np.int32) - 1
+    taken = used[rows]
+    rows, column, labels = number[rows[taken]], column[taken], labels[used]
+    times = np.bincount(column, minlength=len(known))
     keep = times >= max(MIN_DOCUMENTS, MIN_SHARE * len(labels))
-    place = np.cumsum(keep) - 1
+    place = np.cumsum(keep, dtype=np.int32) - 1
     inside = keep[column]
     rows, column, known = rows[inside], place[column[inside]], known[keep]
     weights, slope = np.zeros(len(known)), np.full(len(known), 1e-8)
@@ -187,19 +202,26 @@ def _joint(content: np.ndarray, page: np.ndarray, labels: np.ndarray) -> np.ndar
     return weights
 
 
-def cotrained(texts: pa.Array, tags: list[pa.Array], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
+def cotrained(
+    content: tuple[np.ndarray, np.ndarray],
+    numbers: np.ndarray,
+    tags: np.ndarray,
+    labels: np.ndarray,
+    rounds: int = ROUNDS,
+) -> QualityModel:
     """Fits both views; ``labels`` holds 1 for good, 0 for bad and -1 for unlabelled texts.
 
-    Every fifth labelled text is kept back for calibration.
+    ``content`` has the pairs of text and word feature, ``numbers`` and ``tags`` a row for each
+    text. Every fifth labelled text is kept back for calibration.
     """
-    parts = slices_by_size(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", _BATCH_BYTES)
-    numbers = np.concatenate([np.zeros((0, _NUMBERS)), *(_shares(part.column("text")) for part in parts)])
     edges = np.quantile(numbers, np.arange(1, STEPS + 1) / (STEPS + 1), axis=0).T
-    views = [_content(texts), _page(numbers, tags, edges)]
     given = np.flatnonzero(labels >= 0)
     back = np.zeros(len(labels), dtype=bool)
     back[given[::5]] = True
-    known = [np.where(back, -1, labels).astype(np.float64) for _ in views]
+    known = [np.where(back, -1, labels).astype(np.float64) for _ in range(2)]
+    # Features too rare for the first fit are too rare for all later ones, which see more texts.
+    least = max(MIN_DOCUMENTS, MIN_SHARE * np.count_nonzero(known[0] >= 0))
+    views = [_numbered(*pairs, least) for pairs in (content, _page(numbers, tags, edges))]
     free = labels < 0
     for turn in range(rounds + 1):
         fitted = [_fit(*pairs, known[v], known[v] >= 0) for v, pairs in enumerate(views)]
@@ -208,7 +230,7 @@ def cotrained(texts: pa.Array, tags: list[pa.Array], labels: np.ndarray, rounds:
         good = (known[0][known[0] >= 0]).mean()
         for v, pairs in enumerate(views):
             other = known[1 - v]
-            score = fitted[v].score(*pairs, len(labels))
+            score = fitted[v].score(pairs[0], pairs[2][pairs[1]], len(labels))
             open_rows = np.flatnonzero(free & (other < 0))
             order = open_rows[np.argsort(score[open_rows], kind="stable")]
             many = int(LABELLED_PER_ROUND * np.count_nonzero(free))
@@ -216,10 +238,33 @@ def cotrained(texts: pa.Array, tags: list[pa.Array], labels: np.ndarray, rounds:
             low, high = order[:bad_rows], order[max(len(order) - good_rows, bad_rows) :]
             other[low[score[low] < 0]] = 0
             other[high[score[high] > 0]] = 1
-    scores = [view.score(*pairs, len(labels))[back] for view, pairs in zip(fitted, views, strict=True)]
+    scores = [
+        view.score(rows, known_features[column], len(labels))[back]
+        for view, (rows, column, known_features) in zip(fitted, views, strict=True)
+    ]
     return QualityModel(fitted[0], fitted[1], edges, _joint(*scores, labels[back]))
 
 
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns texts into what the views learn from, a small part of a text's size."""
+    for whole in batches:
+        for batch in slices_by_size(whole, "text", _BATCH_BYTES):
+            texts, n = batch.column("text"), len(batch)
+            rows, features = _content(texts)
+            tags = _tags([batch.column(c) for c in batch.schema.names if c.startswith("tag")], n)
+            lists = [
+                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))
+                for starts, values in (
+                    (np.searchsorted(rows, np.arange(n + 1)), features.astype(np.int32)),
+                    (np.arange(n + 1) * _NUMBERS, _shares(texts).ravel()),
+                    (np.arange(n + 1) * tags.shape[1], tags.ravel()),
+                )
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("label"), *lists], names=["id", "label", "words", "numbers", "tags"]
+            )
+
+
 def fit(
     documents: DataFrame,
     labels: DataFrame,
@@ -232,7 +277,7 @@ def fit(
 
     ``good`` is a condition on the labels; labels for which it is null are left out, and of
     several labels of a document one that says bad counts. Documents are chosen by the hash
-    of their ids. Returns None where the sample does not hold both good and bad documents.
+    of their ids; only their features, not their texts, come to the driver. Returns None where the sample does not hold both good and bad documents.
     """
     spark = documents.sparkSession
     ids = labels.select(F.col(id_col).alias("id"), F.expr(good).cast("int").alias("label"))
@@ -252,12 +297,20 @@ def fit(
     rows = documents.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.col(c).cast("string").alias(f"tag{k}") for k, c in enumerate(tag_cols))
     )
-    sample = rows.join(F.broadcast(chosen), "id").toArrow().sort_by("id").combine_chunks()
-    column = lambda name: sample.column(name).combine_chunks().cast(pa.string())
+    described = rows.join(F.broadcast(chosen), "id").mapInArrow(
+        _described, f"id {kind}, label int, words array<int>, numbers array<double>, tags array<bigint>"
+    )
+    sample = described.toArrow().sort_by("id").combine_chunks()
     found = sample.column("label").to_numpy()
     if not {0, 1} <= set(found[np.flatnonzero(found >= 0)[::5]].tolist()):
         return None
-    return cotrained(column("text"), [column(f"tag{k}") for k in range(len(tag_cols))], found)
+    n = len(found)
+    words = sample.column("words")
+    owner = np.repeat(np.arange(n, dtype=np.int32), pc.list_value_length(words).to_numpy())
+    flat = lambda name: pc.list_flatten(sample.column(name)).to_numpy()
+    return cotrained(
+        (owner, flat("words")), flat("numbers").reshape(n, -1), flat("tags").reshape(n, len(tag_cols)), found
+    )
 
 
 def score(
@@ -290,7 +343,7 @@ def score(
             for batch in slices_by_size(whole, text_col, _BATCH_BYTES):
                 texts, n = batch.column(text_col), len(batch)
                 content = model.content.score(*_content(texts), n)
-                page = model.page.score(*_page(_shares(texts), [batch.column(t) for t in tags], model.edges), n)
+                page = model.page.score(*_page(_shares(texts), _tags([batch.column(t) for t in tags], n), model.edges), n)
                 joint = content * model.joint[0] + page * model.joint[1] + model.joint[2]
                 chance = 1 / (1 + np.exp(-np.clip(joint, -30, 30)))
                 made = [chance, content, page, chance >= min_score]
