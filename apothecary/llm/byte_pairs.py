@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from apothecary.llm.text_hashes import slices_by_size
 
 #: Texts encoded together hold about so many bytes.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Merged words kept by a Python worker; at the bound the cache starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 #: Longer words are merged but not kept.
 CACHED_WORD_CHARS = 64
 _NO_RANK = np.iinfo(np.int64).max
