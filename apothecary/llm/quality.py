@@ -39,14 +39,15 @@ MIN_SCORE = 0.5
 
 #: Buckets of the content view's words.
 BUCKETS = 1 << 20
-#: A feature counts if so many documents learned from have it, and this share of them.
+#: A feature counts if so many documents learned from have it, however many there are.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.004
+#: A feature moves freely if its documents' labels lie so many standard deviations off chance.
+SURE_DEVIATIONS = 5
 #: Steps into which each number about a page is cut, at quantiles of the sample.
 STEPS = 12
 _NUMBERS = 10
 #: Pull of the views' weights towards zero.
-PENALTY = 1e-3
+PENALTY = 1e-4
 _BATCH_BYTES = 8 << 20
 _ADDED = ["quality_score", "content_score", "page_score", "kept"]
 
@@ -152,10 +153,10 @@ def _page(numbers: np.ndarray, tags: np.ndarray, edges: np.ndarray) -> tuple[np.
     return np.tile(np.arange(len(numbers)), len(steps)), np.concatenate(steps)
 
 
-def _numbered(rows: np.ndarray, features: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _numbered(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs whose feature enough texts have, with features as places in a sorted list."""
     known, times = np.unique(features, return_counts=True)
-    known = known[times >= least].astype(np.int64)
+    known = known[times >= MIN_DOCUMENTS].astype(np.int64)
     if not len(known):
         return rows[:0], np.zeros(0, dtype=np.int32), known
     place = np.minimum(np.searchsorted(known, features), len(known) - 1).astype(np.int32)
@@ -163,27 +164,43 @@ def _numbered(rows: np.ndarray, features: np.ndarray, least: float) -> tuple[np.
     return rows[common], place[common], known
 
 
+def _trust(times: np.ndarray, good: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely each feature tells good texts from bad ones.
+
+    ``times`` and ``good`` say how many texts and how many good ones have the feature. A rare
+    word found in bad texts alone counts in full; one spread as by chance hardly does.
+    """
+    share = labels.mean()
+    spread = np.sqrt(times * share * (1 - share) * (1 - times / len(labels)) + 1e-9)
+    return np.minimum(np.abs(good - times * share) / spread / SURE_DEVIATIONS, 1) ** 2
+
+
 def _fit(rows: np.ndarray, column: np.ndarray, known: np.ndarray, labels: np.ndarray, used: np.ndarray) -> View:
-    """Logistic regression on present features by adaptive gradient steps with a small penalty."""
+    """Logistic regression on present features by adaptive gradient steps with a small penalty.
+
+    Features enter by their trust, so the penalty holds back those that may be chance.
+    """
     number = np.cumsum(used, dtype=np.int32) - 1
     taken = used[rows]
     rows, column, labels = number[rows[taken]], column[taken], labels[used]
     times = np.bincount(column, minlength=len(known))
-    keep = times >= max(MIN_DOCUMENTS, MIN_SHARE * len(labels))
+    keep = times >= MIN_DOCUMENTS
     place = np.cumsum(keep, dtype=np.int32) - 1
     inside = keep[column]
     rows, column, known = rows[inside], place[column[inside]], known[keep]
+    good = np.bincount(column, labels[rows], minlength=len(known))
+    trust = _trust(times[keep], good, labels)
     weights, slope = np.zeros(len(known)), np.full(len(known), 1e-8)
     bias, bias_slope = 0.0, 1e-8
     for _ in range(150):
-        score = bias + np.bincount(rows, weights[column], minlength=len(labels))
+        score = bias + np.bincount(rows, (weights * trust)[column], minlength=len(labels))
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
-        gradient = np.bincount(column, error[rows], minlength=len(known)) + PENALTY * weights
+        gradient = trust * np.bincount(column, error[rows], minlength=len(known)) + PENALTY * weights
         slope += gradient**2
         bias_slope += error.sum() ** 2
         weights -= 0.3 * gradient / np.sqrt(slope)
         bias -= 0.3 * error.sum() / np.sqrt(bias_slope)
-    return View(known, weights, bias)
+    return View(known, weights * trust, bias)
 
 
 def _joint(content: np.ndarray, page: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -219,9 +236,7 @@ def cotrained(
     back = np.zeros(len(labels), dtype=bool)
     back[given[::5]] = True
     known = [np.where(back, -1, labels).astype(np.float64) for _ in range(2)]
-    # Features too rare for the first fit are too rare for all later ones, which see more texts.
-    least = max(MIN_DOCUMENTS, MIN_SHARE * np.count_nonzero(known[0] >= 0))
-    views = [_numbered(*pairs, least) for pairs in (content, _page(numbers, tags, edges))]
+    views = [_numbered(*pairs) for pairs in (content, _page(numbers, tags, edges))]
     free = labels < 0
     for turn in range(rounds + 1):
         fitted = [_fit(*pairs, known[v], known[v] >= 0) for v, pairs in enumerate(views)]

@@ -134,6 +134,20 @@ def test_quality_learns_from_labels_and_keeps_all_rows(spark):
     assert all(r.kept is True for r in quality.score(rows, None).collect())
 
 
+def test_quality_learns_marking_words_that_are_rare(spark):
+    draw = random.Random(5)
+    common, rare = ([f"{w}{k}" for k in range(100, past)] for w, past in (("word", 130), ("mark", 210)))
+    texts = []
+    for i in range(4000):
+        marks = draw.sample(rare, 3) if i % 9 == 0 else draw.choices(common, k=3)
+        texts.append(" ".join(draw.choices(common, k=15) + marks))
+    rows = table(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 9 == 0)) for i in range(3000)], "doc_id long, quality int, toxic int")
+    got = by_id(quality.score(rows, quality.fit(rows, labels)))
+    assert sum(got[i].kept for i in range(3006, 4000, 9)) <= 20
+    assert sum(got[i].kept for i in range(3000, 4000) if i % 9) >= 870
+
+
 def test_scores_equal_counts_over_the_whole_corpus(spark):
     draw = random.Random(6)
     texts = [" ".join(draw.choices("a b c d e f g".split(), k=draw.randrange(12))) for _ in range(60)] + ["New A b", None]
