@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from apothecary.llm.columns import free_name, other_columns
 
-#: A line is boilerplate if more than this share of its host's different texts hold it ...
-MAX_LINE_SHARE = 0.01
-#: ... and at least so many do.
-MIN_LINE_TEXTS = 10
+#: A line is boilerplate if so many documents of its host hold it, however large the host is.
+MIN_LINE_DOCUMENTS = 10
 #: A document is depleted if it keeps less than this share of its words.
 MIN_KEPT_SHARE = 1 / 3
 #: Shorter documents are rejected.
@@ -106,23 +104,27 @@ def _measured(rows: DataFrame, text: Column) -> DataFrame:
     ).drop("placed")
 
 
-def _lines(documents: DataFrame, text: Column, host: Column) -> DataFrame:
-    """One row per line with a word: keys of its host, text and normalised form, and words.
+def _lines(documents: DataFrame, text: Column, host: Column, doc_id: Column) -> DataFrame:
+    """One row per line with a word: keys of its document, text and normalised form, and words.
 
-    The text's key covers its host, so copies within a host count as one text.
+    The keys of texts and lines cover their host. A row without an id is a document of its own.
     """
+    doc_key = free_name(documents, "doc_key")
+    own = F.xxhash64(F.lit("row"), F.monotonically_increasing_id())
     line = F.col("line")
     normal = F.lower(F.btrim(F.regexp_replace(line, _SPACE + "+", " ")))
     return (
         documents.where(text.isNotNull())
+        .withColumn(doc_key, F.when(doc_id.isNull(), own).otherwise(F.xxhash64(doc_id)))
         .select(
             F.xxhash64(host).alias("host_key"),
+            F.col(doc_key).alias("doc_key"),
             F.xxhash64(host, text).alias("text_key"),
             F.posexplode(F.split(text, "\n")).alias("place", "line"),
         )
         .where(line.rlike(_NOT_SPACE))
         .select(
-            "host_key",
+            "doc_key",
             "text_key",
             "place",
             F.xxhash64("host_key", normal).alias("line_key"),
@@ -131,39 +133,29 @@ def _lines(documents: DataFrame, text: Column, host: Column) -> DataFrame:
     )
 
 
-def boilerplate_lines(
-    lines: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts: int = MIN_LINE_TEXTS
-) -> DataFrame:
-    """Keys of the lines that too many different texts of their host hold.
+def boilerplate_lines(lines: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
+    """Keys of the lines that too many documents of their host hold.
 
-    Both counts combine rows before each shuffle, and the first spreads a common line over
-    its texts, so neither a large host nor a line found everywhere fills one task.
+    Rows are combined before each shuffle, and the first spreads a common line over its
+    documents, so neither a large host nor a line found everywhere fills one task.
     """
-    texts = lines.select("host_key", "line_key", "text_key").distinct()
-    counts = texts.groupBy("host_key", "line_key").agg(F.count("*").alias("texts"))
-    host_texts = lines.select("host_key", "text_key").distinct()
-    hosts = host_texts.groupBy("host_key").agg(F.count("*").alias("all_texts"))
-    return (
-        counts.where(F.col("texts") >= min_texts)
-        .join(hosts, "host_key")
-        .where(F.col("texts") > max_share * F.col("all_texts"))
-        .select("line_key")
-    )
+    counts = lines.select("line_key", "doc_key").distinct().groupBy("line_key").agg(F.count("*").alias("documents"))
+    return counts.where(F.col("documents") >= min_documents).select("line_key")
 
 
 def line_frequency_rules(
     documents: DataFrame,
     text_col: str = "text",
     host_col: str = "source",
-    max_share: float = MAX_LINE_SHARE,
-    min_texts: int = MIN_LINE_TEXTS,
+    min_documents: int = MIN_LINE_DOCUMENTS,
     min_kept_share: float = MIN_KEPT_SHARE,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Measures every document, takes out boilerplate lines and says which documents stay.
 
     Lines are compared in lower case with single blanks. A line is boilerplate if at least
-    ``min_texts`` and more than ``max_share`` of its host's different texts hold it; a null
-    host is a host of its own. Added columns: ``n_words``, ``word_chars``, ``n_symbols``,
+    ``min_documents`` documents of its host hold it, copies included; rows with the same id
+    are one document, and a null host is a host of its own. Added columns: ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in 8-word
     windows found more than once), ``n_boilerplate_words``, ``clean_text`` (without
     boilerplate lines), ``base_failed`` (too short or too repetitive by itself) and ``kept``.
@@ -171,10 +163,10 @@ def line_frequency_rules(
     Input columns of these names are replaced. Rows are never dropped or merged.
     """
     text, host = F.col(text_col), F.col(host_col)
-    lines = _lines(documents, text, host)
+    lines = _lines(documents, text, host, F.col(id_col))
     found = (
         lines.select("text_key", "place", "line_key", "words")
-        .join(boilerplate_lines(lines, max_share, min_texts), "line_key")
+        .join(boilerplate_lines(lines, min_documents), "line_key")
         .groupBy("text_key", "place")  # copies of a text give each line once
         .agg(F.first("words").alias("words"))
         .groupBy("text_key")

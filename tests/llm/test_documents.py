@@ -41,6 +41,17 @@ def test_line_rules_take_out_lines_common_in_a_host(spark):
     assert line_rules.line_frequency_rules(table(spark, [])).count() == 0
 
 
+def test_line_rules_count_documents_in_hosts_of_any_size(spark):
+    body = [" ".join(f"t{i}w{k}" for k in range(25)) for i in range(1100)]
+    texts = [f"{b}\nFree to share" if i < 10 else b for i, b in enumerate(body)] + ["copied words"] * 10
+    rows = table(spark, texts)
+    resent = spark.createDataFrame([(5000, "stored again", "s", None, "own")] * 12, SCHEMA)
+    unnamed = spark.createDataFrame([(None, "no id", "s", None, "own")] * 10, SCHEMA)
+    found = line_rules.line_frequency_rules(rows.union(resent).union(unnamed)).collect()
+    out = Counter(r.clean_text for r in found if r.n_boilerplate_words)
+    assert out == Counter(body[:10] + [""] * 20)
+
+
 def test_shards_are_even_and_copies_stay_together(spark):
     draw = random.Random(1)
     texts = ["y" * draw.randrange(400) for _ in range(3000)] + ["same text"] * 5 + ["hot" * 30] * 1500 + [None, ""]
