@@ -23,16 +23,29 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)|(?<!\d)\d{2}(?:/\d{2}/|\.\d{2}\.)\d{4}(?!\d)"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Calling codes of one or two digits; all others have three.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+#: In turn: grouped 3-3-4; French and Spanish numbers with their country, then those of any
+#: country; French pairs; an area code and a number; unseparated national numbers. Ten digits
+#: that begin with 1 are left, as times in seconds look so.
+PHONE = (
+    r"(?<!\d)(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|(?:\+|00)3[34](?:[ .()/-]{0,2}\d){9}|(?:\+|00)[1-9](?:[ .()/-]{0,2}\d){7,14}"
+    r"|0[1-9](?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3}|0\d{2,4}[ /-]\d{6,8}"
+    r"|0\d{8,10}|[2-9]\d{9}|[67]\d{8})(?!\d)"
+)
+_PHONE_HEAD = rf"^(?:(?:\+|00){_COUNTRY}|0)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 SECRET = (
-    r"AKIA[0-9A-Z]{16}|(?:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}"
+    r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}"
     r"[\x22\x27]?[A-Za-z0-9_+/.-]{7,200}[A-Za-z0-9_+/-]"
 )
 ANY = "|".join([MAIL, SECRET, ADDRESS, DATE, PHONE, CARD])
 
 #: Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
+#: Two fifths of all days are below 13, so far fewer moves lead past them.
+_MOST_MOVES = 64
 _RESULTS = ["n_pseudonyms"]
 
 
@@ -126,9 +139,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    """The country code or the leading 0 stays, so both ways to write a number stay linked."""
     digits = _digits(value)
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return _refilled(value, F.concat(country, permuted_digits(F.right(digits, F.lit(10)), key, "phone")))
+    head = _digits(F.regexp_extract(value, _PHONE_HEAD, 0))
+    number = F.substr(digits, F.length(head) + 1, F.length(digits) - F.length(head))
+    return _refilled(value, F.concat(head, permuted_digits(number, key, "phone")))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -150,22 +165,38 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates that do not exist, or lie outside 1900 to 2099, stay as they are."""
-    out = value
-    formats = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}/": "dd/MM/yyyy", r"^\d{2}\.": "dd.MM.yyyy"}
-    for pattern, written in formats.items():
-        day = F.try_to_timestamp(value, F.lit(written)).cast("date")
-        number = F.date_diff(day, F.lit(_FIRST_DAY).cast("date"))
-        new = permuted(
+    """Dates that do not exist, or lie outside 1900 to 2099, stay as they are.
+
+    A slashed date is day/month where it can be. Others are month/day with a day above 12, and
+    are permuted until the day is so again: they remain month/day and never meet the former.
+    """
+    first = F.lit(_FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        number = F.date_diff(day, first)
+        return permuted(
             F.floor(number / _DAYS[1]),
             number % _DAYS[1],
             _DAYS,
             key,
             "date",
-            lambda pair: F.date_add(
-                F.lit(_FIRST_DAY).cast("date"), (pair["high"] * _DAYS[1] + pair["low"]).cast("int")
-            ),
+            lambda pair: F.date_add(first, (pair["high"] * _DAYS[1] + pair["low"]).cast("int")),
         )
+
+    def moved_late(day: Column) -> Column:
+        turns = F.sequence(F.lit(1), F.lit(_MOST_MOVES))
+        return F.aggregate(turns, moved(day), lambda new, _: F.when(F.day(new) > 12, new).otherwise(moved(new)))
+
+    out = value
+    formats = {
+        r"^\d{4}-": ("yyyy-MM-dd", moved),
+        r"^\d{2}/(?:1[3-9]|[23]\d)/": ("MM/dd/yyyy", moved_late),
+        r"^\d{2}/(?:0\d|1[0-2])/": ("dd/MM/yyyy", moved),
+        r"^\d{2}\.": ("dd.MM.yyyy", moved),
+    }
+    for pattern, (written, move) in formats.items():
+        day = F.try_to_timestamp(value, F.lit(written)).cast("date")
+        number, new = F.date_diff(day, first), move(day)
         known = value.rlike(pattern) & (number >= 0) & (number < _DAYS[0] * _DAYS[1])
         out = F.when(known, F.date_format(new, written)).otherwise(out)
     return out
@@ -179,7 +210,7 @@ def _mail(value: Column, key: str) -> Column:
 
 def _secret(value: Column, key: str) -> Column:
     """The secret's characters become a keyed digest of the same length; its name stays."""
-    name = F.regexp_extract(value, r"^(?:AKIA|[a-z_]+\s*[=:]\s*[\x22\x27]?)", 0)
+    name = F.regexp_extract(value, r"^(?:AKIA|[A-Za-z_]+\s*[=:]\s*[\x22\x27]?)", 0)
     rest = F.substr(value, F.length(name) + 1, F.length(value) - F.length(name))
     digest = F.substr(F.repeat(_digest(key, "secret", rest), 4), F.lit(1), F.length(rest))
     return F.concat(name, F.when(name == "AKIA", F.upper(digest)).otherwise(digest))
@@ -189,7 +220,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one recognised value; a value that fails its check stays."""
     return (
         F.when(value.contains("@"), _mail(value, key))
-        .when(value.rlike("^(?:AKIA|[a-z])"), _secret(value, key))
+        .when(value.rlike("^[A-Za-z]"), _secret(value, key))
         .when(value.rlike(rf"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(rf"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(rf"^(?:{PHONE})$"), _phone(value, key))

@@ -124,6 +124,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(got[i].text == texts[i] and got[i].n_pseudonyms == 0 for i in range(10, len(texts)))
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    """Numbers, dates and secrets are made up for the test."""
+    values = ["+15550177713", "+33 1 23 45 67 89", "01 23 45 67 89", "5550177713", "0170 1234567", "+49 (0)30 1234567",
+              "12/31/1999", "02/29/2024", 'TOKEN = "9233A8BC77D1"', "Api_Key: 9233A8BC77D1"]
+    found = pseudonyms.pseudonymised(table(spark, [f"a {v}, b" for v in values]), "key made up for the test")
+    new = [r.text[2:-3] for r in found.orderBy("doc_id").collect()]
+    for value, other in zip(values, new, strict=True):
+        assert other != value and len(other) == len(value)
+    assert [re.sub(r"\d", "0", v) for v in new[:8]] == [re.sub(r"\d", "0", v) for v in values[:8]]
+    assert new[0] == f"+1{new[3]}" and new[1] == f"+33 {new[2][1:]}"
+    assert all(int(v[:2]) <= 12 < int(v[3:5]) for v in new[6:8])
+    assert new[8].startswith('TOKEN = "') and new[9].startswith("Api_Key: ")
+
+
 def test_digit_permutation_gives_each_number_once(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     got = {r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("n"), "k", "t")).collect()}
