@@ -25,7 +25,7 @@ from apothecary.llm.columns import other_columns
 from apothecary.llm.shared_tables import written
 from apothecary.llm.text_hashes import mix, spaced_word_bytes, words_of
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4
 #: Text bytes of a block. A task needs about 40 times this much memory. Blocks and partitions
 #: both grow in number with the corpus, so larger blocks suit larger corpora.

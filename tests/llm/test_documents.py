@@ -196,6 +196,12 @@ def test_scores_equal_counts_over_the_whole_corpus(spark):
         assert got[i].n_words == len(w) and abs(got[i].log10_score - score) < 1e-6
 
 
+def test_scores_see_two_words_of_context_by_default(spark):
+    texts = ["a b c"] * 9 + ["d b e"] * 9 + ["a b e"]
+    got = by_id(ngram_scores.likelihoods(table(spark, texts)))
+    assert got[18].log10_score < got[9].log10_score - 0.3
+
+
 def test_digest_of_no_items(spark):
     empty = spark.range(1).select(F.sha2(F.array_join(F.array().cast("array<string>"), ","), 256)).first()[0]
     assert empty == hashlib.sha256(b"").hexdigest()
