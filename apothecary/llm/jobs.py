@@ -1,6 +1,7 @@
 """Ready-made corpus jobs: each takes ``(spark, folder)`` and reads whole tables there.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings``
+as Parquet.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ from apothecary.llm import (
     ngram_scores,
     pseudonyms,
     quality,
+    sentence_pieces,
     shards,
+    whitening,
 )
 
 #: Spark setting with the secret key of the pseudonyms; without it a run draws its own.
 PSEUDONYM_KEY = "spark.apothecary.pseudonym.key"
 #: File of the vocabulary that texts are encoded with, in the folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
+#: The SentencePiece model in that folder.
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 40
 
 
@@ -39,9 +44,9 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
 
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+def vocabulary_path(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
     """The vocabulary in the given folder, or in the one that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,3 +142,29 @@ def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "n_boilerplate_words",
     )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of all documents' SentencePiece tokens, and digests of ids and decoded texts."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return sentence_pieces.encode(documents, vocabulary_path(name=PIECE_MODEL), digests_only=True)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the leading principal components, one row per component."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    explained = [] if model is None else (model.eigenvalues / model.trace).tolist()
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n if model else 0).cast("long").alias("n"),
+            F.col("deviation").cast("long").alias("deviation"),
+            "whitened",
+            F.lit(explained).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+        )
+    )
