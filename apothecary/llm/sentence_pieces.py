@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -32,13 +32,34 @@ from apothecary.llm.text_hashes import slices_by_size
 BLANK = "▁"
 #: Texts encoded together hold about so many bytes.
 BATCH_BYTES = 1 << 20
-#: Encoded words and tested pairs kept by a Python worker; at the bound each starts anew.
-CACHED_WORDS = 100_000
+#: Encoded words (twice so many at most) and tested pairs kept by a Python worker.
+CACHED_WORDS = 200_000
 CACHED_PAIRS = 400_000
 #: Longer words are encoded but not kept.
 CACHED_WORD_CHARS = 64
 
 
+class _Words(dict):
+    """Packed ids by word, encoded when first asked for.
+
+    At the bound all words are set aside and the next ones asked for are taken up again from
+    there, so that frequent words stay.
+    """
+
+    def __init__(self, word_ids: Callable[[str], list[int]]):
+        self.word_ids = word_ids
+        self.aside: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        packed = self.aside.get(word) or array("I", self.word_ids(word)).tobytes()
+        if len(word) <= CACHED_WORD_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.aside = dict(self)
+                self.clear()
+            self[word] = packed
+        return packed
+
+
 class PrefixTable:
     """The pieces of a model with the order they merge in, able to encode and decode texts."""
 
@@ -64,7 +85,7 @@ class PrefixTable:
         if any(BLANK in text.lstrip(BLANK) for text in self.ids):
             raise ValueError("the model has pieces that reach across words")
         self.word_pattern = re.compile(f"{BLANK}*[^{BLANK}{apart}]+|{BLANK}+|[^{BLANK}]")
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self.word_ids)
         self.pairs: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -83,25 +104,26 @@ class PrefixTable:
 
     def _can_follow(self, left: int, right: int) -> bool:
         """Whether the two pieces stay apart when merging their joint text."""
-        key = left * len(self.texts) + right
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
-            a, b = self.texts[left], self.texts[right]
-            known = self.pairs[key] = self._merged(a + b) == [a, b]
-        return known
-
-    def _word(self, word: str) -> list[int]:
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        a, b = self.texts[left], self.texts[right]
+        found = self.pairs[left * len(self.texts) + right] = self._merged(a + b) == [a, b]
+        return found
+
+    def word_ids(self, word: str) -> list[int]:
         """The word's ids, read backwards from the last piece of each of its prefixes."""
-        last = [-1] * (len(word) + 1)  # -1: a character without a piece
+        tested, count = self.pairs.get, len(self.texts)
+        last = [-1] * (len(word) + 1)  # -1: none, as at the start and after an unknown character
         sizes = [1] * (len(word) + 1)
         for end, (size, piece) in self.automaton.iter(word):
-            before = end + 1 - size
-            if last[end + 1] < 0 and (
-                before == 0 or last[before] < 0 or self._can_follow(last[before], piece)
-            ):
-                last[end + 1], sizes[end + 1] = piece, size
+            end += 1
+            if last[end] < 0:
+                before = last[end - size]
+                if before >= 0:
+                    follows = tested(before * count + piece)
+                    if not (self._can_follow(before, piece) if follows is None else follows):
+                        continue
+                last[end], sizes[end] = piece, size
         ids: list[int] = []
         at = len(word)
         while at:
@@ -115,20 +137,8 @@ class PrefixTable:
 
     def encode(self, text: str | None) -> array:
         """The text's ids and the end id."""
-        ids = array("I")
-        if text:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            known = self.words
-            packed = []
-            for word in self.word_pattern.findall(BLANK + text.replace(" ", BLANK)):
-                found = known.get(word)
-                if found is None:
-                    found = array("I", self._word(word)).tobytes()
-                    if len(word) <= CACHED_WORD_CHARS:
-                        known[word] = found
-                packed.append(found)
-            ids.frombytes(b"".join(packed))
+        words = self.word_pattern.findall(BLANK + text.replace(" ", BLANK)) if text else []
+        ids = array("I", b"".join(map(self.words.__getitem__, words)))
         ids.append(self.end_id)
         return ids
 
