@@ -20,11 +20,16 @@ from apothecary.streaming.common import (
 )
 
 
+#: Versions of a running result that are kept for readers.
+KEPT_VERSIONS = 3
+
+
 def _complete_to_folder(result: DataFrame, out_dir: str):
-    # In complete mode every micro-batch carries the whole result, a few rows. Each goes to a
-    # version of its own as one file, so readers always find the last complete one.
+    # In complete mode every micro-batch carries the whole result, a few rows. Versions take turns
+    # in a few folders, one file each, so readers always find the last complete one.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/version={batch_id}")
+        one = batch.withColumn("version", F.lit(batch_id).cast("long")).coalesce(1)
+        one.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/turn={batch_id % KEPT_VERSIONS}")
 
     return result.writeStream.outputMode("complete").foreachBatch(write_batch)
 

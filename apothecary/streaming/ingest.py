@@ -11,8 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apothecary.functions.measures import month_label
 from apothecary.sources.schema import INVOICE_LINES, INVOICES
-from apothecary.streaming.common import batch_folder, read_arriving, read_batches, run
-
+from apothecary.streaming.common import (
+    ARRIVAL,
+    batch_folder,
+    read_arriving,
+    read_batches,
+    run,
+    with_arrival,
+)
+from apothecary.streaming.merged_table import BUCKETS, MergedTable
 
 # Partition column of the stored invoices: the 'yyyy-MM' of the sale time.
 SALE_MONTH = "sale_month"
@@ -44,7 +51,8 @@ def ingest_invoices(
     stored_schema = T.StructType([*INVOICES.schema.fields, T.StructField(SALE_MONTH, T.StringType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).distinct().withColumn(SALE_MONTH, month_label())
+        arrived = batch.select(*columns).distinct().withColumn(SALE_MONTH, month_label()).persist()
+        rows = arrived
         stored = read_batches(spark, table_dir, stored_schema, exclude_batch=batch_id)
         if stored is not None:
             months = [r[0] for r in rows.select(SALE_MONTH).distinct().collect()]
@@ -55,6 +63,7 @@ def ingest_invoices(
             candidates = stored.filter(in_months).select(*columns)
             rows = rows.join(candidates, _same_row(rows, candidates, columns), "left_anti")
         rows.write.mode("overwrite").partitionBy(SALE_MONTH).parquet(batch_folder(table_dir, batch_id))
+        arrived.unpersist()
 
     stream = read_arriving(spark, "invoices", source_dir, max_files_per_trigger)
     return run(stream.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
@@ -69,50 +78,41 @@ def read_ingested_invoices(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.select(*INVOICES.columns)
 
 
+def _stored_lines(spark: SparkSession, table_dir: str, buckets: int = BUCKETS) -> MergedTable:
+    schema = T.StructType([*INVOICE_LINES.schema.fields, *ARRIVAL.fields])
+    return MergedTable(spark, table_dir, schema, "line_id", buckets=buckets)
+
+
 def upsert_lines(
     spark: SparkSession,
     source_dir: str,
-    changes_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Records arriving invoice-line rows with their arrival position for a merge by line_id.
+    """Merges arriving invoice-line rows into the stored lines table by line_id.
 
-    Each row keeps the file it came from and its index in that file; files
-    arrive in path order and rows in file order. :func:`read_upserted_lines`
-    resolves the latest row per line_id, so the merge does not depend on how
-    files were grouped into micro-batches or on restarts.
+    After each batch the table has one row per line_id: the last to arrive, with files in path
+    order and rows in file order. Rows keep that place, so the result does not depend on how
+    files were grouped into batches. Rows without a line_id are not stored.
     """
+    table = _stored_lines(spark, table_dir, buckets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("line_id").isNotNull()).write.mode("overwrite").parquet(
-            batch_folder(changes_dir, batch_id)
-        )
-
-    stream = read_arriving(spark, "invoice_lines", source_dir, max_files_per_trigger).select(
-        *INVOICE_LINES.columns,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+        changes = batch.where(F.col("line_id").isNotNull()).persist()
+        try:
+            table.merge(changes, ARRIVAL.names, f"{checkpoint_dir} {batch_id}")
+        finally:
+            changes.unpersist()
+
+    stream = with_arrival(
+        read_arriving(spark, "invoice_lines", source_dir, max_files_per_trigger), INVOICE_LINES.columns
     )
     return run(stream.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
 
 
-def read_upserted_lines(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The merged lines table: for each line_id, the last row to arrive."""
-    schema = T.StructType(
-        [*INVOICE_LINES.schema.fields, T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType())]
-    )
-    changes = read_batches(spark, changes_dir, schema)
-    if changes is None:
-        return spark.createDataFrame([], INVOICE_LINES.schema)
-    latest = F.max_by(
-        F.struct(*[F.col(c) for c in INVOICE_LINES.columns]), F.struct("_file", "_row")
-    )
-    return changes.groupBy("line_id").agg(latest.alias("_r")).select("_r.*")
-
-
-def compact_lines(spark: SparkSession, changes_dir: str, table_dir: str) -> DataFrame:
-    """Writes the merged lines table to ``table_dir`` (replacing it) and returns it."""
-    read_upserted_lines(spark, changes_dir).write.mode("overwrite").parquet(table_dir)
-    return spark.read.schema(INVOICE_LINES.schema).parquet(table_dir)
+def read_upserted_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored lines table: one row per line_id."""
+    return _stored_lines(spark, table_dir).rows().select(*INVOICE_LINES.columns)

@@ -6,8 +6,9 @@ from decimal import Decimal as D
 
 import pytest
 
-from apothecary.sources.schema import INVOICE_LINES, INVOICES
-from apothecary.streaming import aggregates, ingest
+from apothecary.sources.schema import BATCHES, INVOICE_LINES, INVOICES, MEDICINES
+from apothecary.sources.store import Store
+from apothecary.streaming import aggregates, enrichment, ingest, merged_table, sales_fact
 from tests.fixtures import T
 
 
@@ -76,3 +77,98 @@ def test_watermark_discards_too_late_invoices(spark, work):
     aggregates.stream_hourly_revenue_watermark(spark, f"{src}/a*", out, ckpt).awaitTermination()
     got = {r[0]: (r[2], r[3]) for r in aggregates.read_hourly_windows(spark, out).collect()}
     assert got[dt.datetime(2024, 3, 1, 8)] == (1, D("1.00"))
+
+
+BATCH_ROWS = [("B1", "M1", "S", 5, D("1.00"), D("3.00"), None, None), ("B2", "M2", "S", 5, None, D("3.00"), None, None)]
+MEDICINE_ROWS = [("M1", "Alpha", "a", "Tablet", "Acme", "oral", "0")] * 2
+
+
+def _line(line_id, invoice_id, batch_id="B1", quantity=2):
+    return (line_id, invoice_id, batch_id, quantity, D("3.00"), D("6.00"))
+
+
+# Made-up arrivals: lines before their invoice, a correction, a corrected line that lacks a value.
+ARRIVALS = [
+    ("invoice_lines", [_line("L1", "V1"), _line("L2", "V2"), _line("L3", "V1", "B9"), _line("L4", None), _line(None, "V1")]),
+    ("batches", BATCH_ROWS),
+    ("medicines", MEDICINE_ROWS),
+    ("invoices", INVOICE_ROWS[0]),
+    ("invoice_lines", [_line("L1", "V1", quantity=5), _line("L5", "V3"), _line("L6", "V1", "B2")]),
+    ("invoices", INVOICE_ROWS[1]),
+    ("invoice_lines", [_line("L2", "V2", quantity=None)]),
+]
+SCHEMAS = {"invoice_lines": INVOICE_LINES, "invoices": INVOICES, "batches": BATCHES, "medicines": MEDICINES}
+FACT = {"L1": (None, D("10.00")), "L5": (None, D("4.00"))}
+QUARANTINE = {"L2": ("value", None), "L3": ("batch", None), "L4": ("invoice", D("4.00")), "L6": ("medicine", None)}
+
+
+def _by_line(rows):
+    found = rows.collect()
+    assert len({r.line_id for r in found}) == len(found)
+    return {r.line_id: (r.missing, r.profit) for r in found}
+
+
+@pytest.mark.parametrize("runs_after", [{6}, {0, 2, 3, 4, 6}])
+def test_sales_fact_is_the_same_however_files_are_spread_over_runs(spark, work, runs_after):
+    sources = {table: f"{work}/{table}" for table in SCHEMAS}
+    for table, spec in SCHEMAS.items():
+        _land(spark, [], spec.schema, f"{sources[table]}/a")
+    sources = {table: f"{path}/*" for table, path in sources.items()}
+
+    def refresh():
+        sales_fact.refresh_sales_fact(spark, sources, f"{work}/fact", f"{work}/ckpt", buckets=2).awaitTermination()
+
+    for k, (table, rows) in enumerate(ARRIVALS):
+        _land(spark, rows, SCHEMAS[table].schema, f"{work}/{table}/b{k}")
+        if k in runs_after:
+            refresh()
+        if k == 3 and k in runs_after:
+            assert set(_by_line(sales_fact.read_sales_fact(spark, f"{work}/fact"))) == {"L1", "L2"}
+    assert _by_line(sales_fact.read_sales_fact(spark, f"{work}/fact")) == FACT
+    assert _by_line(sales_fact.read_quarantine(spark, f"{work}/fact")) == QUARANTINE
+    table = sales_fact._stored_fact(spark, f"{work}/fact")
+    before = table._in_use()
+    refresh()
+    assert table._in_use() == before
+
+
+def test_a_stop_before_publishing_leaves_the_table_and_is_made_good(spark, work, monkeypatch):
+    def upsert():
+        ingest.upsert_lines(spark, f"{work}/src/*", f"{work}/table", f"{work}/ckpt", buckets=2).awaitTermination()
+
+    def quantities():
+        return {r.line_id: r.quantity_sold for r in ingest.read_upserted_lines(spark, f"{work}/table").collect()}
+
+    _land(spark, [_line("L1", "V1"), _line("L2", "V1")], INVOICE_LINES.schema, f"{work}/src/a0")
+    upsert()
+    _land(spark, [_line("L1", "V1", quantity=7), _line("L3", "V1")], INVOICE_LINES.schema, f"{work}/src/a1")
+    with monkeypatch.context() as patch:
+        patch.setattr(merged_table.MergedTable, "_publish", lambda *a: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            upsert()
+    assert quantities() == {"L1": 2, "L2": 2}
+    upsert()
+    assert quantities() == {"L1": 7, "L2": 2, "L3": 2}
+
+
+def test_a_line_that_lands_before_its_invoice_is_completed(spark, work):
+    store = Store(
+        medicines=spark.createDataFrame(MEDICINE_ROWS[:1], MEDICINES.schema),
+        batches=spark.createDataFrame(BATCH_ROWS, BATCHES.schema),
+        members=None, invoices=None, invoice_lines=None,
+    )
+    _land(spark, [], INVOICES.schema, f"{work}/invoices/a")
+    lines = [_line("L1", "V1"), _line("L1", "V1"), _line("L2", None), _line("L3", "V2", "B2")]
+    _land(spark, lines, INVOICE_LINES.schema, f"{work}/lines/a")
+
+    def times():
+        enrichment.stream_line_enrichment(
+            spark, store, f"{work}/lines/*", f"{work}/invoices/*", f"{work}/out", f"{work}/ckpt", buckets=2
+        ).awaitTermination()
+        rows = enrichment.read_enriched_lines(spark, f"{work}/out").collect()
+        return sorted((r.line_id, r.transaction_date is not None, r.brand_name) for r in rows)
+
+    assert times() == [("L1", False, "Alpha")] * 2 + [("L2", False, "Alpha"), ("L3", False, None)]
+    _land(spark, INVOICE_ROWS[0][:1] * 2, INVOICES.schema, f"{work}/invoices/b")
+    # The invoice is stored twice, so each of its two lines comes twice.
+    assert times() == [("L1", True, "Alpha")] * 4 + [("L2", False, "Alpha"), ("L3", False, None)]
