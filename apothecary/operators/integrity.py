@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apothecary.sources.schema import TABLE_NAMES, TABLES, TableSpec
-from apothecary.sources.store import Store, conform, save_store, source_column, table_row_counts
+from apothecary.sources.store import (
+    Store,
+    conform,
+    read_raw,
+    save_store,
+    source_column,
+    table_row_counts,
+)
 
 CHECKS = ("primary_key", "foreign_key", "not_null", "domain")
 
@@ -113,18 +120,18 @@ def _domain_tests(raw: DataFrame, spec: TableSpec) -> list[Column]:
     return tests
 
 
-def domain_violations(store: Store | dict[str, DataFrame]) -> DataFrame:
+def domain_violations(store: Store | dict[str, DataFrame | list[DataFrame]]) -> DataFrame:
     """Values longer than their declared length or outside their declared type.
 
     Lengths are in characters, spaces included. Money must fit decimal(10,2):
     absolute value below 100000000 with at most two decimals. Works on raw
-    tables (any column types) as well as on a conformed store. Output:
-    ``table_name, key, column_name, value`` (value as text).
+    tables with columns of any type, whole or as lists of parts, as well as on
+    a conformed store. Output: ``table_name, key, column_name, value`` (value as text).
     """
     tables = store.tables() if isinstance(store, Store) else store
+    given = {n: [raw] if isinstance(raw, DataFrame) else raw for n, raw in tables.items()}
     parts = []
-    for name in TABLE_NAMES:
-        raw = tables[name]
+    for name, raw in ((name, raw) for name in TABLE_NAMES for raw in given[name]):
         spec = TABLES[name]
         tests = _domain_tests(raw, spec)
         if not tests:
@@ -139,7 +146,7 @@ def domain_violations(store: Store | dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def violation_counts(raw: dict[str, DataFrame], store: Store) -> DataFrame:
+def violation_counts(raw: dict[str, list[DataFrame]], store: Store) -> DataFrame:
     """Rows read and violations found per table and check: 20 rows, zeros included."""
     spark = store.spark
     found = _union(
@@ -179,11 +186,8 @@ def build_store(
     the report ``{namespace}.violation_report`` are overwritten on each run,
     so running twice gives the same result. Returns the saved report.
     """
-    if format == "csv":
-        raw = {n: spark.read.option("header", True).csv(p) for n, p in paths.items()}
-    else:
-        raw = {n: spark.read.format(format).load(p) for n, p in paths.items()}
-    store = Store(**{n: conform(raw[n], TABLES[n]) for n in TABLE_NAMES})
+    raw = {name: read_raw(spark, name, path, format) for name, path in paths.items()}
+    store = Store(**{name: _union([conform(part, name) for part in raw[name]]) for name in TABLE_NAMES})
     report = violation_counts(raw, store)
     save_store(store, namespace, location).collect()
     report.write.mode("overwrite").format("parquet").saveAsTable(f"`{namespace}`.`violation_report`")

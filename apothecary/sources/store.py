@@ -7,6 +7,11 @@ DataFrames built in memory.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,10 +124,62 @@ def conform(raw: DataFrame, table: str | TableSpec) -> DataFrame:
     return raw.select(*cols)
 
 
-def _matches_declared(schema: T.StructType, spec: TableSpec) -> bool:
-    return [(f.name, f.dataType) for f in schema.fields] == [
-        (f.name, f.dataType) for f in spec.schema.fields
-    ]
+def _sources(schema: T.StructType, spec: TableSpec, column: str) -> list[str]:
+    names = {name.lower() for name in (column, *spec.aliases.get(column, ()))}
+    return [name for name in schema.names if name.lower() in names]
+
+
+def _with_defaults(schema: T.StructType, spec: TableSpec) -> T.StructType:
+    """The schema of files in which a part may lack a column that has a default.
+
+    Spark gives rows of such a part the default noted in the schema; a null that is stored stays.
+    """
+    fields = list(schema.fields)
+    for column, default in spec.defaults.items():
+        for name in _sources(schema, spec, column):
+            at = schema.names.index(name)
+            text = f"CAST('{default}' AS {fields[at].dataType.simpleString()})"
+            fields[at] = T.StructField(name, fields[at].dataType, True, {"EXISTS_DEFAULT": text})
+    return T.StructType(fields)
+
+
+def _merged_schema(spark: SparkSession, paths: list[str]) -> T.StructType | None:
+    """The joint schema of Parquet files, from their footers; None if their types differ."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def read_raw(
+    spark: SparkSession, table: str | TableSpec, path: str, format: str = "parquet"
+) -> list[DataFrame]:
+    """Reads a table's files with the columns and types they have.
+
+    Usually that is one DataFrame. Parquet parts that name a declared column differently, or
+    store it with another type, are read apart, by halving the list of files until each group
+    agrees. A part without a column that has a declared default gets the default.
+    """
+    spec = _spec(table)
+    if format == "csv":
+        return [spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)]
+    if format != "parquet":
+        return [spark.read.format(format).load(path)]
+    found: list[DataFrame] = []
+    groups = [[path]]
+    while groups:
+        paths = groups.pop()
+        schema = _merged_schema(spark, paths)
+        if schema is None or any(len(_sources(schema, spec, c)) > 1 for c in spec.columns):
+            files = sorted(map(unquote, spark.read.parquet(*paths).inputFiles()))
+            if len(files) > 1:
+                half = len(files) // 2
+                groups += [files[half:], files[:half]]
+                continue
+        found.append(spark.read.schema(_with_defaults(schema, spec)).parquet(*paths))
+    return found
 
 
 def load_table(
@@ -130,26 +187,14 @@ def load_table(
 ) -> DataFrame:
     """Reads one table with its declared columns and types.
 
-    Parquet parts of a folder may hold different columns: all are read, and rows
-    whose part lacks a column that others have get null there.
-
-    Parquet files already in the declared layout are used as read, so
-    Catalyst prunes columns and pushes filters straight into the scan. Files
-    with other names or types (CamelCase columns, text CSV) are conformed, so
-    a value that does not fit its type is read as null instead of failing.
+    Parts of a folder may differ in columns, names and types: every value that fits its declared
+    type is kept. A value that does not fit is read as null instead of failing, and so is one
+    whose part lacks the column, unless the column has a declared default. Columns that are
+    stored as declared are used as read, so Catalyst prunes columns and pushes filters into
+    the scan.
     """
-    spec = _spec(table)
-    # Parquet stores its schema in the file footers, so merging them reads no
-    # rows; files already in the declared layout are used as read.
-    if format == "parquet":
-        found = spark.read.option("mergeSchema", True).parquet(path)
-        if _matches_declared(found.schema, spec):
-            return found
-        return conform(found, spec)
-    if format == "csv":
-        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-        return conform(raw, spec)
-    return conform(spark.read.format(format).load(path), spec)
+    parts = [conform(raw, table) for raw in read_raw(spark, table, path, format)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_store(spark: SparkSession, paths: dict[str, str], format: str = "parquet") -> Store:

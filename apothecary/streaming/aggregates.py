@@ -73,7 +73,7 @@ def read_result(spark: SparkSession, out_dir: str, schema: T.StructType) -> Data
             raise
         return spark.createDataFrame([], schema)
     latest = versions.agg(F.max("version").alias("v")).first()["v"]
-    return versions.where(F.col("version") == F.lit(latest)).drop("version")
+    return versions.where(F.col("version") == F.lit(latest)).select(*schema.names)
 
 
 PEAK_HOURS_SCHEMA = T.StructType(

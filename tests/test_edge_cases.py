@@ -223,6 +223,19 @@ def test_market_basket_slices_large_invoices_exactly(spark):
         assert got == expected
 
 
+def test_market_basket_of_a_very_large_invoice_is_counted_by_ranges(spark):
+    # One made-up invoice of three brands: its lines make two million pairs, its ranges few rows.
+    n = 2000
+    lines = spark.range(n).selectExpr(
+        "'V1' AS invoice_id", "lpad(id, 6, '0') AS line_id", "concat('P', id % 3) AS brand_name", "1 AS lines"
+    )
+    pairs = marketing.pairs_across_ranges(lines)
+    assert pairs.count() < 9 * n
+    found = {(r[0], r[1]): r[2] for r in rows(pairs.groupBy("product_a", "product_b").sum("pairs"))}
+    assert sum(found.values()) == n * (n - 1) // 2
+    assert found["P0", "P1"] == sum(range(1, 668))
+
+
 def test_expiry_campaign_flag_parsing(store):
     out = rows(marketing.expiry_campaign(store, AS_OF))
     # M1 ('0') has B1 with 0 days left; M3 (' No ') has expired B4; C1 (60 points) bought both.

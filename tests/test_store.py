@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from decimal import Decimal as D
 
+from apothecary.operators.integrity import build_store
 from apothecary.sources.schema import TABLES
 from apothecary.sources.store import Store, conform, load_table, save_store, scan_table
 from tests.fixtures import edge_store
@@ -57,3 +58,39 @@ def test_save_store_round_trip_and_no_doubling(spark):
         assert sorted(map(tuple, saved.table(name).collect()), key=str) == sorted(
             map(tuple, scan_table(store, name).collect()), key=str
         )
+
+
+# Made-up members in parts that differ: without points, with CamelCase names, with text for points.
+MIXED_MEMBERS = [
+    ("a", [("C1", "Ann", 7), ("C2", "Bob", None)], "member_id string, name string, loyalty_points_balance int"),
+    ("b", [("C3", "Cid")], "member_id string, name string"),
+    ("c", [("C4", 9)], "MemberID string, LoyaltyPointsBalance int"),
+    ("d", [("C5", "11"), ("C6", "many")], "member_id string, loyalty_points_balance string"),
+    ("e", [("C7", "x" * 101)], "MemberID string, Name string"),
+]
+MIXED_POINTS = {"C1": 7, "C2": None, "C3": 0, "C4": 9, "C5": 11, "C6": None, "C7": 0}
+
+
+def test_parts_that_differ_keep_all_values_and_absent_points_are_zero(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, rows, schema in MIXED_MEMBERS:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/members/{name}")
+    loaded = load_table(spark, "members", f"{folder}/members/*")
+    assert [f.dataType for f in loaded.schema] == [f.dataType for f in TABLES["members"].schema]
+    assert {r.member_id: r.loyalty_points_balance for r in loaded.collect()} == MIXED_POINTS
+
+    others = edge_store(spark)
+    paths = {name: f"{folder}/{name}" for name in TABLES}
+    for name in set(TABLES) - {"members"}:
+        others.table(name).write.parquet(paths[name])
+    paths["members"] += "/*"
+    namespace = f"ns_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        report = build_store(spark, paths, namespace, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+        saved = spark.table(f"{namespace}.members").collect()
+        assert {r.member_id: r.loyalty_points_balance for r in saved} == MIXED_POINTS
+    found = {(r.table_name, r.check_name): (r.rows_loaded, r.violations) for r in report}
+    assert len(report) == 20
+    assert found["members", "domain"] == (7, 2)  # points that are no number, an overlong name
+    assert found["members", "not_null"] == (7, 3)
+    assert found["invoices", "primary_key"] == (7, 1)
