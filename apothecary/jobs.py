@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.operators import baskets, integrity, sketches
-from apothecary.plans import inventory, marketing, members, models, operations, sales
+from apothecary.plans import inventory, marketing, members, models, operations, sales, stock
 from apothecary.sources.store import Store, conform, scan_table, table_row_counts
 from apothecary.sources.schema import TABLE_NAMES
 
@@ -98,6 +98,40 @@ def expiry_writeoff_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.expiry_writeoff_forecast(store, as_of)
 
 
+# Stock over time and orders
+
+
+def quarterly_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.quarterly_sell_through(open_store(spark, folder))
+
+
+def stock_substitutes(spark: SparkSession, folder: str) -> DataFrame:
+    store, as_of = _dated(spark, folder)
+    return stock.stock_substitutes(store, as_of)
+
+
+def purchase_order_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    store, as_of = _dated(spark, folder)
+    return stock.purchase_order_proposal(store, as_of)
+
+
+def refill_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    store, as_of = _dated(spark, folder)
+    return stock.refill_reminders(store, as_of)
+
+
+def expired_sale_recall(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.expired_sale_recall(open_store(spark, folder))
+
+
+def supplier_lead_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.supplier_lead_quality(open_store(spark, folder))
+
+
+def monthly_waste(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.monthly_waste(open_store(spark, folder))
+
+
 # Sales
 
 
@@ -340,6 +374,7 @@ def approx_distinct_buyers_per_medicine(spark: SparkSession, folder: str) -> Dat
 # end of the history, so each run can be checked against what happened next.
 CHURN_HOLDOUT_DAYS = 90
 DEMAND_HOLDOUT_DAYS = 30
+SPEND_HOLDOUT_DAYS = 365
 
 
 def member_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +392,11 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.demand_forecast(store, end - dt.timedelta(days=DEMAND_HOLDOUT_DAYS), DEMAND_HOLDOUT_DAYS)
 
 
+def lifetime_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    store, end = _dated(spark, folder)
+    return models.lifetime_value_forecast(store, end - dt.timedelta(days=SPEND_HOLDOUT_DAYS), SPEND_HOLDOUT_DAYS)
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(open_store(spark, folder))
 

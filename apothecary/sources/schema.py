@@ -173,6 +173,21 @@ INVOICE_LINES = TableSpec(
     },
 )
 
+# Goods received and shelf counts. The log is read where an analysis needs it; it is not one of
+# the tables that a store must have.
+STOCK_LOG = TableSpec(
+    name="stock_log",
+    schema=_struct(
+        ("entry_id", T.LongType()),
+        ("batch_id", T.StringType()),
+        ("entry_date", T.DateType()),
+        ("entry_type", T.StringType()),
+        ("quantity", T.IntegerType()),
+    ),
+    key="entry_id",
+    references={"batch_id": ("batches", "batch_id")},
+)
+
 # Parents come before children, so saving in this order keeps references valid.
 TABLES: dict[str, TableSpec] = {
     t.name: t for t in (MEDICINES, BATCHES, MEMBERS, INVOICES, INVOICE_LINES)

@@ -16,18 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apothecary.sources.schema import TABLE_NAMES, TABLES, TableSpec
+from apothecary.sources.schema import STOCK_LOG, TABLE_NAMES, TABLES, TableSpec
 
 
 class Store:
-    """The five tables of one pharmacy data set, already conformed.
+    """The five tables of one pharmacy data set, already conformed, and its stock log if it has one.
 
     Tables may be given as DataFrames or as zero-argument loaders; a loader
     runs the first time its table is used, so a job that reads two tables
     never opens the other three.
     """
 
-    def __init__(self, medicines, batches, members, invoices, invoice_lines):
+    def __init__(self, medicines, batches, members, invoices, invoice_lines, stock_log=None):
         self._sources = {
             "medicines": medicines,
             "batches": batches,
@@ -35,11 +35,13 @@ class Store:
             "invoices": invoices,
             "invoice_lines": invoice_lines,
         }
+        if stock_log is not None:
+            self._sources[STOCK_LOG.name] = stock_log
         self._loaded: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise KeyError(f"unknown table {name!r}; expected one of {TABLE_NAMES}")
+        if name not in self._sources:
+            raise KeyError(f"the store has no table {name!r}, only {', '.join(self._sources)}")
         if name not in self._loaded:
             source = self._sources[name]
             self._loaded[name] = source if isinstance(source, DataFrame) else source()
@@ -50,6 +52,7 @@ class Store:
     members = property(lambda self: self.table("members"))
     invoices = property(lambda self: self.table("invoices"))
     invoice_lines = property(lambda self: self.table("invoice_lines"))
+    stock_log = property(lambda self: self.table("stock_log"))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
@@ -66,12 +69,12 @@ class Store:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, format: str = "parquet") -> "Store":
-        """Reads ``{folder}/{table}.{format}`` for each of the five tables, on first use."""
+        """Reads ``{folder}/{table}.{format}`` for each table, on first use."""
         root = folder.rstrip("/")
         return cls(
             **{
                 name: (lambda n=name: load_table(spark, n, f"{root}/{n}.{format}", format))
-                for name in TABLE_NAMES
+                for name in (*TABLE_NAMES, STOCK_LOG.name)
             }
         )
 
@@ -87,7 +90,9 @@ class Store:
 
 
 def _spec(table: str | TableSpec) -> TableSpec:
-    return table if isinstance(table, TableSpec) else TABLES[table]
+    if isinstance(table, TableSpec):
+        return table
+    return STOCK_LOG if table == STOCK_LOG.name else TABLES[table]
 
 
 def source_column(raw: DataFrame, spec: TableSpec, column: str) -> str | None:

@@ -45,6 +45,35 @@ def test_churn_scores_rank_lapsed_members_first(spark, folder):
     assert _auc(labels, scored.churn_probability.to_numpy()) >= 0.60
 
 
+def test_spend_forecast_finds_the_big_spenders_and_the_total(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    forecast = jobs.lifetime_value_forecast(spark, folder).toPandas()
+    as_of = END - dt.timedelta(days=jobs.SPEND_HOLDOUT_DAYS)
+    actual = duck_for(folder).execute(
+        f"""SELECT member_id, CAST(coalesce(sum(total_amount) FILTER (WHERE transaction_date >= DATE '{as_of}'
+              AND transaction_date < DATE '{as_of}' + INTERVAL 365 DAY), 0) AS DOUBLE) AS spent
+            FROM (SELECT DISTINCT * FROM invoices) WHERE member_id IS NOT NULL
+            GROUP BY 1 HAVING min(transaction_date) < DATE '{as_of}'"""
+    ).df()
+    both = forecast.merge(actual, on="member_id", how="outer")
+    assert len(both) == len(forecast) == len(actual) >= 1000
+    assert (both.forecast_spend >= 0).all() and np.isfinite(both.forecast_spend).all()
+    top = both.nlargest(-(-len(both) // 10), "forecast_spend")
+    assert top.spent.sum() >= 0.3 * both.spent.sum()
+    assert abs(both.forecast_spend.sum() - both.spent.sum()) <= 0.5 * both.spent.sum()
+
+
+def test_spend_forecast_of_a_young_shop_repeats_the_last_year(spark):
+    # Made-up invoices of a shop that opened half a year ago.
+    from decimal import Decimal as D
+
+    from tests.fixtures import T, make_store
+
+    rows = [("V1", "C1", T(2024, 9, 1), D("10.00"), None, None), ("V2", "C2", T(2024, 9, 2), None, None, None)]
+    store = make_store(spark, invoices=[*rows, *rows, ("V3", None, T(2024, 9, 2), D("5.00"), None, None)])
+    assert {tuple(r) for r in models.lifetime_value_forecast(store, "2025-01-01").collect()} == {("C1", 10.0), ("C2", 0.0)}
+
+
 def test_demand_forecast_total_is_close(spark, folder):
     forecast = jobs.demand_forecast(spark, folder).toPandas()
     as_of = END - dt.timedelta(days=jobs.DEMAND_HOLDOUT_DAYS)
