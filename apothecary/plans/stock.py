@@ -260,7 +260,7 @@ def expired_sale_recall(store: Store) -> DataFrame:
         .where(F.to_date("transaction_date") > F.col("expiry_date"))
         .groupBy("batch_id", "member_id", "medicine_id", "expiry_date")
         .agg(
-            F.coalesce(F.sum("quantity_sold"), F.lit(0)).alias("units"),
+            F.sum("quantity_sold").alias("units"),
             F.countDistinct("invoice_id").alias("invoices"),
             F.max("transaction_date").alias("last_sale"),
         )
@@ -277,7 +277,7 @@ WITH sold AS (
   FROM (SELECT DISTINCT * FROM invoice_lines) l
   JOIN (SELECT DISTINCT invoice_id, member_id, transaction_date FROM invoices) s USING (invoice_id)
 ), phones AS (SELECT member_id, max(phone_number) AS phone_number FROM members GROUP BY 1)
-SELECT batch_id, s.member_id, b.medicine_id, b.expiry_date, CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS units,
+SELECT batch_id, s.member_id, b.medicine_id, b.expiry_date, CAST(sum(quantity_sold) AS BIGINT) AS units,
        count(DISTINCT invoice_id) AS invoices, max(transaction_date) AS last_sale, any_value(p.phone_number) AS phone_number
 FROM sold s JOIN batches b USING (batch_id) LEFT JOIN phones p ON s.member_id = p.member_id
 WHERE CAST(transaction_date AS DATE) > b.expiry_date

@@ -3,13 +3,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from apothecary.sources.schema import TABLES
+from apothecary.sources.schema import STOCK_LOG, TABLES
 from apothecary.sources.store import Store
 
 T = dt.datetime
 
 
-def make_store(spark, medicines=(), batches=(), members=(), invoices=(), invoice_lines=()) -> Store:
+def make_store(spark, medicines=(), batches=(), members=(), invoices=(), invoice_lines=(), stock_log=()) -> Store:
     rows = {
         "medicines": medicines,
         "batches": batches,
@@ -17,7 +17,8 @@ def make_store(spark, medicines=(), batches=(), members=(), invoices=(), invoice
         "invoices": invoices,
         "invoice_lines": invoice_lines,
     }
-    return Store(**{n: spark.createDataFrame(list(r), TABLES[n].schema) for n, r in rows.items()})
+    tables = {n: spark.createDataFrame(list(r), TABLES[n].schema) for n, r in rows.items()}
+    return Store(**tables, stock_log=spark.createDataFrame(list(stock_log), STOCK_LOG.schema))
 
 
 def edge_store(spark) -> Store:
