@@ -74,3 +74,27 @@ def test_outlines_never_overstate_the_difference():
             assert differ <= len(np.setxor1d(a, b))
             if start == size >= 700:
                 assert differ > 0.2 * size
+
+
+def test_a_passage_quoted_by_many_unlike_texts_does_not_pair_them(spark, monkeypatch):
+    """Made-up texts, one in a hundred quoting one passage; copies among them are still found."""
+    compared = []
+    links = near_duplicates._links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    monkeypatch.setattr(near_duplicates, "ORDER_TEXTS", 100)
+    draw = random.Random(8)
+    passage = [f"p{k}" for k in range(30)]
+    rows = []
+    for i in range(20_000):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(40)]
+        rows.append((i, " ".join(words[:20] + passage * (i % 100 == 0) + words[20:])))
+    rows += [(20_000 + i, rows[i][1] + " end") for i in range(0, 1000, 50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
+    assert got == {i: i - 20_000 if i >= 20_000 else i for i, _ in rows}
+    assert sum(compared) < 2000  # 200 texts that quote the passage would make 19,900 pairs
