@@ -14,10 +14,7 @@ computed:
   which bounds the overlap from above; this discards long texts that share some phrase by chance
   without moving their columns;
 * rows already connected through others are not compared again: first every column's rows
-  meet one pivot row, then only rows of different components meet;
-* a column in which many rows of different components meet, such as a passage that unlike texts
-  quote, is moved behind the rare columns for all rows, and the first columns of the rows that
-  had it are taken anew. So the rows that meet grow in proportion to the corpus.
+  meet one pivot row, then only rows of different components meet.
 
 The overlap of what remains is counted over all columns. The result is exact, save for
 collisions of 64-bit hashes.
@@ -44,16 +41,13 @@ from apothecary.llm.text_hashes import (
     words_of,
 )
 
-#: Texts whose n-grams tell which are frequent. This affects the order of columns, not results.
-ORDER_TEXTS = 4000
-#: An n-gram is frequent if so many of them have it.
+#: One in so many texts, however many there are, tells which n-grams are frequent.
+ORDER_SHARE = 8
+#: An n-gram is frequent if so many of them have it: about 32 of all texts.
 FREQUENT = 4
-#: A column is moved back if more rows than this meet in it outside its pivot's component.
-LONG_COLUMN = 32
-#: So often at most, and so many columns at a time, the longest first. Like the order itself these
-#: bounds affect the work to do, not results.
-ORDER_ROUNDS = 4
-MOVED_COLUMNS = 1_000_000
+#: The most frequent n-grams that are put last at most. Like the order itself this bound affects
+#: the work to do, not results.
+ORDERED_GRAMS = 1_000_000
 #: Rows of a join side that are sent to all tasks at most; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Sets of a connected group that are compared in one task.
@@ -89,39 +83,29 @@ def _differing_bits(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams found in several texts of a bounded sample, and in how many."""
-    texts = documents.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    keys = texts.select("key").distinct().orderBy(F.xxhash64("key")).limit(ORDER_TEXTS)
-    sample = texts.join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text"))
-    found = [np.zeros(0, dtype=np.uint64)]
-    for batch in sample.select("text").toArrow().to_batches():
-        for part in slices_by_size(batch, "text", _BATCH_BYTES):
-            found += _sets(part.column("text"), n)
-    grams, texts_with = np.unique(np.concatenate(found), return_counts=True)
-    often = texts_with >= FREQUENT
-    return grams[often], texts_with[often]
-
-
-def _head(own: np.ndarray, order: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The first columns of a set, of which any similar set shares one with its own first columns.
-
-    ``order`` lists columns, sorted, with how far back they come; all others come first.
-    """
-    at = places_in(order[0], own)
-    if (at >= 0).any():
-        own = own[np.argsort(np.where(at >= 0, order[1][at], 0), kind="stable")]
-    return own[: len(own) - -(-len(own) * percent // 100) + 1].view(np.int64)
+    """N-grams found in several texts of a share of the corpus, sorted, and in how many."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_size(batch, "text", _BATCH_BYTES):
+                own = np.concatenate([np.zeros(0, np.uint64), *_sets(part.column("text"), n)])
+                # Rare n-grams come in order of their hashes, so the upper half is hardly ever reached.
+                grams, texts_with = np.unique(own[own < np.uint64(1 << 63)], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams.view(np.int64)), pa.array(texts_with)], names=["gram", "texts"]
+                )
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *arrays]))
+    texts = documents.select(F.col(text_col).alias("text"))
+    share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ORDER_SHARE)) == 0)
+    counts = share.mapInArrow(counted, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    often = counts.where(F.col("texts") >= FREQUENT).orderBy(F.desc("texts"), "gram").limit(ORDERED_GRAMS)
+    found = often.toPandas().sort_values("gram")
+    return found["gram"].to_numpy(np.int64).view(np.uint64), found["texts"].to_numpy(np.int64)
 
 
-def _described(
-    documents: DataFrame, text_col: str, n: int, percent: int, order: tuple[np.ndarray, np.ndarray]
-) -> DataFrame:
+def _described(documents: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
     """Adds to each document the hash, size and outline of its set, and the set's first columns."""
+    common, times = _frequent(documents, text_col, n)
     rest = [c for c in documents.columns if c != text_col]
     kinds = dict(documents.dtypes)
     schema = ", ".join(
@@ -133,10 +117,16 @@ def _described(
             for batch in slices_by_size(whole, text_col, _BATCH_BYTES):
                 keys, sizes, outlines, heads = [], [], [], []
                 for own in _sets(batch.column(text_col), n):
+                    at = places_in(common, own)
+                    if (at >= 0).any():
+                        own = own[np.argsort(np.where(at >= 0, times[at], 0), kind="stable")]
                     keys.append(_set_hash(own) if len(own) else None)
                     sizes.append(len(own))
                     outlines.append(_outline(own))
-                    heads.append(_head(own, order, percent))
+                    first = len(own) - -(-len(own) * percent // 100) + 1
+                    heads.append(own[:first].view(np.int64))
+                ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
+                head = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *heads]))
                 columns = [batch.column(c) for c in rest]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -144,7 +134,7 @@ def _described(
                         pa.array(keys, pa.int64()),
                         pa.array(sizes, pa.int64()),
                         pa.array(outlines, pa.binary()),
-                        _lists(heads),
+                        head,
                     ],
                     names=[*rest, "set", "n_shingles", "outline", "head"],
                 )
@@ -217,11 +207,6 @@ def _compared(pairs: DataFrame, numbers_of: Callable[[DataFrame], DataFrame], si
     )
 
 
-def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Adds the text of one document to each of the written sets."""
-    return texts.join(F.broadcast(sets) if sets.count() <= BROADCAST_ROWS else sets, "row_key")
-
-
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of sets whose full overlap is large enough.
 
@@ -234,6 +219,8 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, perce
 
     def whole(members: DataFrame) -> DataFrame:
         needed = written(members.join(classes.select("set", "size", "row_key"), "set"), "compared-sets")
+        if needed.count() <= BROADCAST_ROWS:
+            needed = F.broadcast(needed)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -244,7 +231,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, perce
                         names=["set", "cells", "size", "numbers"],
                     )
 
-        found = _with_texts(needed, texts).select("set", "cells", "size", "text")
+        found = texts.join(needed, "row_key").select("set", "cells", "size", "text")
         return found.mapInArrow(build, "set long, cells array<long>, size long, numbers binary")
 
     def enough(shared: int, size_a: int, size_b: int) -> bool:
@@ -259,102 +246,6 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, perce
     return _compared(_compared(pairs, outlines, may_link), whole, linked)
 
 
-def _block(heads: DataFrame) -> DataFrame:
-    """The first columns that several sets share: gram, entry (place, size and set)."""
-    index = heads.select("set", "size", F.posexplode("head").alias("place", "gram"))
-    shared = index.groupBy("gram").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    entry = F.struct("place", "size", "set").alias("entry")
-    return written(index.join(shared.select("gram"), "gram").select("gram", entry), "index-block")
-
-
-def _met(block: DataFrame) -> DataFrame:
-    """Adds to each entry its column's pivot."""
-    return block.join(block.groupBy("gram").agg(F.min("entry").alias("pivot")), "gram")
-
-
-def _parted(
-    block: DataFrame,
-    classes: DataFrame,
-    texts: DataFrame,
-    labels: DataFrame,
-    order: tuple[np.ndarray, np.ndarray],
-    n: int,
-    percent: int,
-) -> DataFrame:
-    """The entries with the component of each, and whether it lies apart from the pivot's.
-
-    While columns are long, they are moved back and the heads of their sets taken anew. A head
-    without a moved column stays as it is: the same columns come first in it.
-    """
-
-    def labelled(table: DataFrame, of: Column, name: str) -> DataFrame:
-        named = labels.select(F.col("vertex").alias("v"), F.col("label").alias(name))
-        joined = table.join(named, of == F.col("v"), "left").drop("v")
-        return joined.withColumn(name, F.coalesce(F.col(name), of))
-
-    def parted(block: DataFrame) -> DataFrame:
-        met = labelled(_met(block), F.col("entry.set"), "part")
-        met = labelled(met, F.col("pivot.set"), "pivot_part")
-        apart = (F.col("part") != F.col("pivot_part")).alias("apart")
-        return written(met.select("gram", "entry", "part", apart), "parted-block")
-
-    entries = parted(block)
-    heads = classes.select("set", "size", "row_key", "head")
-    moved = np.zeros(0, dtype=np.uint64)
-    lengths = np.zeros(0)
-    for _ in range(ORDER_ROUNDS):
-        sets = F.count_if("apart").alias("sets")
-        long = entries.groupBy("gram").agg(sets).where(F.col("sets") > LONG_COLUMN)
-        found = long.orderBy(F.desc("sets"), "gram").limit(MOVED_COLUMNS).toPandas()
-        grams = found["gram"].to_numpy(np.int64).view(np.uint64)
-        new = ~np.isin(grams, np.concatenate([order[0], moved]))
-        if not new.any():
-            break
-        moved = np.concatenate([moved, grams[new]])
-        lengths = np.concatenate([lengths, found["sets"].to_numpy(float)[new]])
-        heads = written(_reordered(heads, texts, order, moved, lengths, n, percent), "heads")
-        entries = parted(_block(heads))
-    return entries
-
-
-def _reordered(
-    heads: DataFrame,
-    texts: DataFrame,
-    order: tuple[np.ndarray, np.ndarray],
-    moved: np.ndarray,
-    lengths: np.ndarray,
-    n: int,
-    percent: int,
-) -> DataFrame:
-    """The heads with the moved columns behind the rare ones and before the frequent ones."""
-    columns = np.concatenate([order[0], moved])
-    back = np.concatenate([order[1], FREQUENT * lengths / (lengths.max() + 1)])
-    sort = np.argsort(columns)
-    columns, back = columns[sort], back[sort]
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.sort(moved)
-        for batch in batches:
-            lists = batch.column("head")
-            flat = lists.flatten().to_numpy().view(np.uint64)
-            before = np.r_[0, np.cumsum(places_in(known, flat) >= 0)]
-            ends = np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
-            yield batch.append_column("again", pa.array(before[ends[1:]] > before[ends[:-1]]))
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_size(batch, "text", _BATCH_BYTES):
-                anew = [_head(own, (columns, back), percent) for own in _sets(part.column("text"), n)]
-                kept = [part.column(c) for c in ("set", "size", "row_key")]
-                yield pa.RecordBatch.from_arrays([*kept, _lists(anew)], names=["set", "size", "row_key", "head"])
-
-    schema = "set long, size long, row_key long, head array<long>"
-    marked = written(heads.mapInArrow(mark, f"{schema}, again boolean"), "marked-heads")
-    again = marked.where("again").select("set", "size", "row_key")
-    anew = _with_texts(again, texts).select("set", "size", "row_key", "text").mapInArrow(build, schema)
-    return marked.where("NOT again").drop("again").unionByName(anew)
-
-
 def near_duplicate_components(
     documents: DataFrame,
     text_col: str = "text",
@@ -382,8 +273,7 @@ def near_duplicate_components(
         F.col(text_col).alias("text"),
     )
     texts = rows.select(key, "text")
-    order = _frequent(rows, "text", shingle_words)
-    described = written(_described(rows, "text", shingle_words, percent, order), "document-sets")
+    described = written(_described(rows, "text", shingle_words, percent), "document-sets")
     classes = written(
         described.where(F.col("set").isNotNull())
         .groupBy("set")
@@ -395,18 +285,35 @@ def near_duplicate_components(
         ),
         "classes",
     )
-    block = _block(classes)
+    index = classes.select("set", "size", F.posexplode("head").alias("place", "gram"))
+    shared = index.groupBy("gram").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+    entry = F.struct("place", "size", "set").alias("entry")
+    block = written(index.join(shared.select("gram"), "gram").select("gram", entry), "index-block")
+
+    pivots = block.groupBy("gram").agg(F.min("entry").alias("pivot"))
+    met = block.join(pivots, "gram")
     entry, pivot = F.col("entry"), F.col("pivot")
     first_pairs = written(
-        _met(block)
-        .where((entry["set"] != pivot["set"]) & _reachable(entry, pivot, percent))
+        met.where((entry["set"] != pivot["set"]) & _reachable(entry, pivot, percent))
         .select(*_pair(entry, pivot))
         .distinct(),
         "pairs",
     )
     first_links = _links(first_pairs, classes, texts, shingle_words, percent)
     labels = component_labels(first_links)
-    entries = _parted(block, classes, texts, labels, order, shingle_words, percent)
+
+    # Rows of a column that are not in its pivot's component meet all rows outside their own.
+    def labelled(table: DataFrame, of: Column, name: str) -> DataFrame:
+        named = labels.select(F.col("vertex").alias("v"), F.col("label").alias(name))
+        joined = table.join(named, of == F.col("v"), "left").drop("v")
+        return joined.withColumn(name, F.coalesce(F.col(name), of))
+
+    entries = written(
+        labelled(labelled(met, entry["set"], "part"), pivot["set"], "pivot_part").select(
+            "gram", "entry", "part", (F.col("part") != F.col("pivot_part")).alias("apart")
+        ),
+        "parted-block",
+    )
     apart = entries.where("apart").select("gram", F.col("entry").alias("x"), F.col("part").alias("x_part"))
     more = (
         apart.join(entries, "gram")

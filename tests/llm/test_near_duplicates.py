@@ -86,7 +86,6 @@ def test_a_passage_quoted_by_many_unlike_texts_does_not_pair_them(spark, monkeyp
         return links(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counted)
-    monkeypatch.setattr(near_duplicates, "ORDER_TEXTS", 100)
     draw = random.Random(8)
     passage = [f"p{k}" for k in range(30)]
     rows = []
