@@ -89,8 +89,7 @@ def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray,
         for batch in batches:
             for part in slices_by_size(batch, "text", _BATCH_BYTES):
                 own = np.concatenate([np.zeros(0, np.uint64), *_sets(part.column("text"), n)])
-                # Rare n-grams come in order of their hashes, so the upper half is hardly ever reached.
-                grams, texts_with = np.unique(own[own < np.uint64(1 << 63)], return_counts=True)
+                grams, texts_with = np.unique(own, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams.view(np.int64)), pa.array(texts_with)], names=["gram", "texts"]
                 )
