@@ -27,8 +27,9 @@ from apothecary.llm import (
     whitening,
 )
 
-#: Spark setting with the secret key of the pseudonyms; without it a run draws its own.
-PSEUDONYM_KEY = "spark.apothecary.pseudonym.key"
+#: Spark setting with the secret key of the pseudonyms; without it a run draws its own. Spark
+#: hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY = "spark.apothecary.pseudonym.secret"
 #: File of the vocabulary that texts are encoded with, in the folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
 #: The SentencePiece model in that folder.

@@ -98,10 +98,10 @@ def _frequent(documents: DataFrame, text_col: str, n: int) -> tuple[np.ndarray,
     share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ORDER_SHARE)) == 0)
     counts = share.mapInArrow(counted, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
     often = counts.where(F.col("texts") >= FREQUENT).orderBy(F.desc("texts"), "gram").limit(ORDERED_GRAMS)
-    found = often.toPandas()
-    grams = found["gram"].to_numpy(np.int64).view(np.uint64)
+    found = often.toArrow()
+    grams = found["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], found["texts"].to_numpy(np.int64)[order]
+    return grams[order], found["texts"].to_numpy()[order]
 
 
 def _described(documents: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:

@@ -18,8 +18,8 @@ from apothecary.llm.columns import free_name, other_columns, quoted
 
 FEISTEL_ROUNDS = 8
 
-#: Patterns start at the begin of a run and are bounded, so a long text takes linear time.
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+#: Patterns start at the begin of a run and do not go back in it, so a long text takes linear time.
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)|(?<!\d)\d{2}(?:/\d{2}/|\.\d{2}\.)\d{4}(?!\d)"
@@ -38,7 +38,7 @@ _PHONE_HEAD = rf"^(?:(?:\+|00){_COUNTRY}|0)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 SECRET = (
     r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}"
-    r"[\x22\x27]?[A-Za-z0-9_+/.-]{7,200}[A-Za-z0-9_+/-]"
+    r"[\x22\x27]?[A-Za-z0-9_+/.-]{7,}[A-Za-z0-9_+/-]"
 )
 ANY = "|".join([MAIL, SECRET, ADDRESS, DATE, PHONE, CARD])
 
@@ -49,8 +49,8 @@ _MOST_MOVES = 64
 _RESULTS = ["n_pseudonyms"]
 
 
-def _digest(key: str, kind: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *(p.cast("string") for p in parts)), 256)
+def _digest(key: Column, kind: str, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, F.lit(kind), *(p.cast("string") for p in parts)), 256)
 
 
 def _number(digest: Column) -> Column:
@@ -58,7 +58,7 @@ def _number(digest: Column) -> Column:
 
 
 def permuted(
-    high: Column, low: Column, sizes: tuple, key: str, kind: str, finish: Callable[[Column], Column]
+    high: Column, low: Column, sizes: tuple, key: Column, kind: str, finish: Callable[[Column], Column]
 ) -> Column:
     """A keyed permutation of the pairs (high, low), each from 0 and below its size."""
     highs, lows = (F.lit(size).cast("long") for size in sizes)
@@ -76,7 +76,7 @@ def permuted(
     return F.aggregate(F.sequence(F.lit(1), F.lit(FEISTEL_ROUNDS)), start, step, finish)
 
 
-def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def permuted_digits(digits: Column, key: Column, kind: str) -> Column:
     """A string of 2 to 36 digits, permuted among the strings of its length."""
     size = F.length(digits)
     half = F.floor(size / 2).cast("int")
@@ -128,7 +128,7 @@ def _check_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     digits = _digits(value)
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new = permuted_digits(payload, key, "card")
@@ -138,7 +138,7 @@ def _card(value: Column, key: str) -> Column:
     ).otherwise(value)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """The country code or the leading 0 stays, so both ways to write a number stay linked."""
     digits = _digits(value)
     head = _digits(F.regexp_extract(value, _PHONE_HEAD, 0))
@@ -146,7 +146,7 @@ def _phone(value: Column, key: str) -> Column:
     return _refilled(value, F.concat(head, permuted_digits(number, key, "phone")))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     octets = [F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in range(1, 5)]
     return permuted(
         octets[0] * 256 + octets[1],
@@ -164,7 +164,7 @@ def _address(value: Column, key: str) -> Column:
     )
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Dates that do not exist, or lie outside 1900 to 2099, stay as they are.
 
     A slashed date is day/month where it can be. Others are month/day with a day above 12, and
@@ -202,21 +202,22 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
-def _mail(value: Column, key: str) -> Column:
+def _mail(value: Column, key: Column) -> Column:
     """The name before the @ becomes keyed characters; the host stays."""
     name = F.substring(_digest(key, "mail", F.lower(value)), 1, 12)
     return F.concat(F.lit("u"), name, F.lit("@"), F.split_part(value, F.lit("@"), F.lit(2)))
 
 
-def _secret(value: Column, key: str) -> Column:
+def _secret(value: Column, key: Column) -> Column:
     """The secret's characters become a keyed digest of the same length; its name stays."""
     name = F.regexp_extract(value, r"^(?:AKIA|[A-Za-z_]+\s*[=:]\s*[\x22\x27]?)", 0)
     rest = F.substr(value, F.length(name) + 1, F.length(value) - F.length(name))
-    digest = F.substr(F.repeat(_digest(key, "secret", rest), 4), F.lit(1), F.length(rest))
+    times = F.floor(F.length(rest) / 64 + 1).cast("int")
+    digest = F.substr(F.repeat(_digest(key, "secret", rest), times), F.lit(1), F.length(rest))
     return F.concat(name, F.when(name == "AKIA", F.upper(digest)).otherwise(digest))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one recognised value; a value that fails its check stays."""
     return (
         F.when(value.contains("@"), _mail(value, key))
@@ -233,16 +234,18 @@ def pseudonymised(documents: DataFrame, key: str, text_col: str = "text") -> Dat
 
     The text column keeps its name; ``n_pseudonyms`` is added, replacing an input column of
     that name. Null texts stay null with a count of 0. The key is needed to undo or repeat
-    the mapping and should come from a secret store.
+    the mapping and should come from a secret store. It is read from a table of one row, so
+    that it stands in no plan and no event log.
     """
-    found_col, new_col = free_name(documents, "found"), free_name(documents, "new")
+    found_col, new_col, key_col = (free_name(documents, name) for name in ("found", "new", "key"))
     text = F.col(text_col)
-    rows = documents.select(*other_columns(documents, _RESULTS)).withColumn(
-        found_col, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    secret = documents.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    rows = documents.select(*other_columns(documents, _RESULTS)).withColumns(
+        {found_col: F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), key_col: secret}
     )
     rows = rows.withColumn(
         new_col,
-        F.when(F.size(found_col) > 0, F.transform(found_col, lambda value: pseudonym(value, key))),
+        F.when(F.size(found_col) > 0, F.transform(found_col, lambda value: pseudonym(value, F.col(key_col)))),
     )
     between = F.split(text, ANY, -1)
     joined = F.array_join(
@@ -252,7 +255,7 @@ def pseudonymised(documents: DataFrame, key: str, text_col: str = "text") -> Dat
     columns = [
         F.when(F.col(new_col).isNotNull(), joined).otherwise(text).alias(text_col) if c == text_col else F.col(quoted(c))
         for c in rows.columns
-        if c not in (found_col, new_col)
+        if c not in (found_col, new_col, key_col)
     ]
     count = F.when(F.col(new_col).isNotNull(), changed).otherwise(0).cast("long")
     return rows.select(*columns, count.alias("n_pseudonyms"))

@@ -7,6 +7,7 @@ process creates for itself; ``remove_intermediate_tables`` deletes that folder a
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,9 +17,15 @@ _folders: dict[str, str] = {}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir, or a new local one where none is set."""
+    """The folder named by spark.checkpoint.dir.
+
+    Where none is set, a new local folder serves a session that runs on one machine alone; on a
+    cluster its executors could not see each other's files, so that is an error.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         folder = "file://" + tempfile.mkdtemp(prefix="apothecary-checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
         folder = spark.sparkContext.getCheckpointDir()

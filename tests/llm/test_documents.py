@@ -140,7 +140,7 @@ def test_pseudonyms_of_other_spellings(spark):
 
 def test_digit_permutation_gives_each_number_once(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
-    got = {r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("n"), "k", "t")).collect()}
+    got = {r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("n"), F.lit("k"), "t")).collect()}
     assert got == {f"{i:03}" for i in range(1000)}
 
 
