@@ -7,7 +7,7 @@ Parquet and read again before the next stage. All but the last return the column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.llm import byte_pairs, decontamination, jobs, near_duplicates, pseudonyms, quality
@@ -21,29 +21,45 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def keep_distinct(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document, that of the smallest id, of each group of near duplicates.
+    """Keeps one row, that of the smallest id, of each group of near duplicates.
 
-    Groups are those of texts sharing four fifths of their runs of five words. Documents
-    without an id are kept.
+    Groups are those of texts sharing four fifths of their runs of five words. Of rows with the
+    same id and text one is kept. Rows without an id go where a copy with an id stays.
     """
-    groups = near_duplicates.near_duplicate_components(
-        documents.select("doc_id", "text"), shingle_words=5, percent=80
-    )
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    key = F.xxhash64("doc_id", "text")
+    rows = documents.select("doc_id", "text", key.alias("key"))
+    groups = written(
+        near_duplicates.near_duplicate_components(rows, shingle_words=5, percent=80), "groups"
+    ).where("component_id IS NOT NULL")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first")
+    copies = groups.join(groups.groupBy("component_id").agg(first), "component_id")
+    copies = copies.where("key != first").select("key").distinct()
+    repeated = rows.groupBy("key").count().where("count > 1").select("key")
+    left = documents.withColumn("key", key).join(copies, "key", "left_anti")
+    once = left.join(repeated, "key", "left_anti")
+    return once.union(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(documents.columns)
+
+
+def _with_text(documents: DataFrame, text: str, changed: Column) -> DataFrame:
+    """The documents' columns with a new text, and its length where it has changed."""
+    size = F.when(changed, F.char_length(text).cast("long")).otherwise(F.col("n_chars"))
+    return documents.withColumns({"text": F.col(text), "n_chars": size})
 
 
 def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents of which benchmark passages make up a twentieth or more."""
+    """Leaves out documents of which benchmark passages make up a twentieth or more.
+
+    Passages in the others are cut out.
+    """
     found = decontamination.find_passages(documents, jobs.table(spark, folder, "benchmark"))
-    return found.where(~F.col("contaminated")).select(documents.columns)
+    clean = decontamination.without_passages(found.where(~F.col("contaminated")))
+    return _with_text(clean, "clean_text", F.col("n_hit") > 0).select(documents.columns)
 
 
 def without_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data by pseudonyms, and brings the length of the text up to date."""
     changed = pseudonyms.pseudonymised(documents, jobs.pseudonym_key(spark))
-    size = F.when(F.col("n_pseudonyms") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", size).select(documents.columns)
+    return _with_text(changed, "text", F.col("n_pseudonyms") > 0).select(documents.columns)
 
 
 def encoded(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
