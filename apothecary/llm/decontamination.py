@@ -29,7 +29,7 @@ PHRASE_WORDS = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 CONTAMINATED_ONE_IN = 20
 #: Texts of one indexed shard hold about so many bytes.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 #: Benchmark texts that one pass over the documents searches for; more take further passes.
 PASS_BYTES = 16 << 20
 

@@ -52,7 +52,7 @@ ORDERED_GRAMS = 1_000_000
 BROADCAST_ROWS = 1_000_000
 #: Sets of a connected group that are compared in one task.
 CELL_SETS = 2000
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:

@@ -48,7 +48,7 @@ STEPS = 12
 _NUMBERS = 10
 #: Pull of the views' weights towards zero.
 PENALTY = 1e-4
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _ADDED = ["quality_score", "content_score", "page_score", "kept"]
 
 
