@@ -14,8 +14,20 @@ from apothecary.llm import byte_pairs, decontamination, jobs, near_duplicates, p
 from apothecary.llm.shared_tables import written
 
 
+#: Spark setting for the bytes that it hands to Python at once, and its value where none is set. By
+#: default, memory outside the heap holds 64 MB for each running task, several times over.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Leaves out the documents that the co-trained quality classifier rejects."""
+    _bound_batches(spark)
     model = quality.fit(documents, jobs.table(spark, folder, "labels"))
     return quality.score(documents, model).where("kept").select(documents.columns)
 
@@ -26,6 +38,7 @@ def keep_distinct(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     Groups are those of texts sharing four fifths of their runs of five words. Of rows with the
     same id and text one is kept. Rows without an id go where a copy with an id stays.
     """
+    _bound_batches(spark)
     key = F.xxhash64("doc_id", "text")
     rows = documents.select("doc_id", "text", key.alias("key"))
     groups = written(
@@ -51,6 +64,7 @@ def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str)
 
     Passages in the others are cut out.
     """
+    _bound_batches(spark)
     found = decontamination.find_passages(documents, jobs.table(spark, folder, "benchmark"))
     clean = decontamination.without_passages(found.where(~F.col("contaminated")))
     return _with_text(clean, "clean_text", F.col("n_hit") > 0).select(documents.columns)
@@ -64,6 +78,7 @@ def without_personal_data(spark: SparkSession, documents: DataFrame, folder: str
 
 def encoded(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Encodes every text; ids are packed as little-endian unsigned 32-bit integers."""
+    _bound_batches(spark)
     coded = byte_pairs.encode(documents, jobs.vocabulary_path())
     return coded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "ids_sha256")
 
