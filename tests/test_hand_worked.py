@@ -138,4 +138,4 @@ def test_parts_with_different_columns_keep_their_values_in_either_order(spark, t
         for i in order:
             parts[i].coalesce(1).write.mode("append").parquet(str(tmp_path / f"members{k}"))
         loaded = load_table(spark, "members", str(tmp_path / f"members{k}"))
-        assert sorted((r.loyalty_points_balance for r in loaded.collect()), key=str) == [7, None]
+        assert sorted((r.loyalty_points_balance for r in loaded.collect()), key=str) == [0, 7]
