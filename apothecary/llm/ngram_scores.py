@@ -4,10 +4,12 @@ A word scores the share of its n-gram among the occurrences of the n-gram's cont
 n-gram occurs nowhere else, the next shorter one counts, at a discount. The work is a join of
 two tables:
 
-* documents are dealt into blocks, and each block asks once for every n-gram it holds;
+* documents are dealt into blocks, and each block asks once for every word and pair it holds;
 * the requests go to the partition of the n-gram's hash, which adds up the counts of all
   blocks: together these partitions are the count tables of the corpus;
-* each block takes the totals back and sums its documents' scores.
+* each block takes the totals back. A longer n-gram can occur elsewhere only if both n-grams
+  one word shorter do, so the next round asks only for those, one length at a time;
+* with all totals at hand each block sums its documents' scores.
 
 A frequent n-gram crosses the network once per block, however often it occurs.
 """
@@ -15,9 +17,11 @@ A frequent n-gram crosses the network once per block, however often it occurs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +50,10 @@ def _from_planes(data: bytes, dtype: type) -> np.ndarray:
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length from 1 the hash of the n-gram that ends at each word, 0 if there is none."""
+    """For each length from 1 the hash of the n-gram that ends at each word, 0 if there is none.
+
+    Hashes have 56 bits. Among ten million million n-grams one in 7,000 shares its hash.
+    """
     words = words_of(texts, spaced_word_bytes())
     place = np.arange(len(words.hashes)) - np.repeat(words.starts[:-1], words.counts())
     out = [mix(words.hashes + np.uint64(1))]
@@ -55,20 +62,41 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         longer[1:] = mix(out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[1:])
         longer[place < n - 1] = 0
         out.append(longer)
-    return out, words.counts()
+    return [gram >> np.uint64(8) for gram in out], words.counts()
+
 
+def _next_asked(grams: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """The n-grams whose totals are wanted next, 0 elsewhere: words and pairs, then longer ones."""
+    if not counts:
+        return grams[:2]
+    both = counts[-1] > 1
+    both[1:] &= counts[-1][:-1] > 1
+    return [np.where(both, grams[len(counts)], np.uint64(0))]
 
-def _asked(grams: list[np.ndarray]) -> np.ndarray:
+
+def _different(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in ascending order and how often each stands here."""
     every = np.concatenate(grams)
-    return every[every != 0]
+    return np.unique(every[every != 0], return_counts=True)
+
 
+def _counts(grams: list[np.ndarray], replies: pa.Table | None, rounds: int) -> list[np.ndarray]:
+    """By length, how often the n-gram that ends at each word occurs in the corpus.
 
-def _scores(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, discount: float):
+    An n-gram nobody asked for counts 0; it occurs nowhere else.
+    """
+    counts: list[np.ndarray] = []
+    for turn in range(rounds):
+        own = replies.filter(pc.equal(replies["turn"], turn)).sort_by("part")
+        totals = np.concatenate([*(_from_planes(t.as_py(), np.int64) for t in own["totals"]), [0]])
+        wanted = _next_asked(grams, counts)
+        known, _ = _different(wanted)
+        counts += [np.where(gram == 0, 0, totals[np.searchsorted(known, gram)]) for gram in wanted]
+    return counts
+
+
+def _scores(grams: list[np.ndarray], counts: list[np.ndarray], discount: float):
     """Each word's log score without the size of the corpus, and whether that has to come in."""
-    counts = []
-    for own in grams:
-        at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-        counts.append(np.where(own == 0, 0, totals[at]).astype(np.float64))
     left = np.ones(len(grams[0]), dtype=bool)
     out = np.zeros(len(left))
     for n in range(len(grams) - 1, 0, -1):
@@ -99,15 +127,17 @@ def likelihoods(
     """
     size = documents.agg(F.sum(F.octet_length(text_col)).alias("n")).first()["n"] or 0
     blocks = int(size // block_bytes) + 1
+    rounds = max(order - 1, 1)
     rest = other_columns(documents, [*_RESULTS, text_col])
     row_key = F.pmod(F.xxhash64(text_col, *rest), F.lit(blocks)).cast("int")
     dealt = documents.select(
         row_key.alias("block"), F.struct(*rest).alias("rest"), F.col(text_col).alias("text")
     )
 
-    def ask(key: tuple, group: pa.Table) -> pa.Table:
-        asked, times = np.unique(_asked(_grams(_column(group), order)[0]), return_counts=True)
-        part = ((asked >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    def requests(turn: int, key: tuple, group: pa.Table, replies: pa.Table | None) -> pa.Table:
+        grams, _ = _grams(_column(group), order)
+        asked, times = _different(_next_asked(grams, _counts(grams, replies, turn)))
+        part = ((asked >> np.uint64(24)) * np.uint64(blocks)) >> np.uint64(32)
         cuts = np.searchsorted(part, np.arange(blocks + 1).astype(np.uint64))
         filled = np.flatnonzero(np.diff(cuts))
         return pa.table(
@@ -143,9 +173,7 @@ def likelihoods(
 
     def answer(group: pa.Table, replies: pa.Table) -> pa.Table:
         grams, counts = _grams(_column(group), order)
-        replies = replies.sort_by("part")
-        totals = [np.zeros(0, np.int64), *(_from_planes(t.as_py(), np.int64) for t in replies["totals"])]
-        score, by_size = _scores(grams, np.unique(_asked(grams)), np.concatenate(totals), discount)
+        score, by_size = _scores(grams, _counts(grams, replies, rounds), discount)
         owner = np.repeat(np.arange(len(group)), counts)
         return pa.table(
             {
@@ -156,8 +184,19 @@ def likelihoods(
             }
         )
 
-    requests = dealt.groupBy("block").applyInArrow(ask, "block int, part int, grams binary, counts binary")
-    replies = requests.groupBy("part").applyInArrow(total, "block int, part int, totals binary")
+    def asker(turn: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+        return lambda key, group, replies: requests(turn, key, group, replies)
+
+    def totals_of(asked: DataFrame, turn: int) -> DataFrame:
+        totals = asked.groupBy("part").applyInArrow(total, "block int, part int, totals binary")
+        return totals.withColumn("turn", F.lit(turn))
+
+    asked_kind = "block int, part int, grams binary, counts binary"
+    texts = dealt.groupBy("block")
+    replies = totals_of(texts.applyInArrow(lambda key, group: requests(0, key, group, None), asked_kind), 0)
+    for turn in range(1, rounds):
+        asked = texts.cogroup(replies.groupBy("block")).applyInArrow(asker(turn), asked_kind)
+        replies = replies.union(totals_of(asked, turn))
     kind = dict(dealt.dtypes)["rest"]
     scored = written(
         dealt.groupBy("block")
