@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.operators import baskets, integrity, sketches
-from apothecary.plans import inventory, marketing, members, models, operations, sales, stock
+from apothecary.plans import inventory, losses, marketing, members, models, operations, outreach, sales, stock
 from apothecary.sources.store import Store, conform, scan_table, table_row_counts
 from apothecary.sources.schema import TABLE_NAMES
 
@@ -132,6 +132,22 @@ def monthly_waste(spark: SparkSession, folder: str) -> DataFrame:
     return stock.monthly_waste(open_store(spark, folder))
 
 
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    return losses.stock_shrinkage(open_store(spark, folder))
+
+
+def passed_over_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return losses.passed_over_batches(open_store(spark, folder))
+
+
+def duplicate_therapy_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return outreach.duplicate_therapy_alerts(open_store(spark, folder))
+
+
+def member_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return outreach.member_contacts(open_store(spark, folder))
+
+
 # Sales
 
 

@@ -24,11 +24,18 @@ def _plain(text: str) -> Column:
     return F.lower(F.btrim(F.col(text), F.lit(_WHITE_SPACE)))
 
 
-def _logged(store: Store, entry_type: str) -> DataFrame:
+def ingredient_names(listed: str) -> Column:
+    """The ingredients listed between plus signs, in lower case; empty ones are left out."""
+    named = F.transform(F.split(F.lower(listed), "[+]"), lambda part: F.btrim(part, F.lit(_WHITE_SPACE)))
+    return F.filter(named, lambda part: part != "")
+
+
+def logged(store: Store, entry_type: str) -> DataFrame:
+    """Stock log entries of a type such as "count" or "delivery", however it is spelled."""
     return store.stock_log.where(_plain("entry_type") == entry_type)
 
 
-def _sales(store: Store, when: Column | None = None) -> DataFrame:
+def sales_lines(store: Store, when: Column | None = None) -> DataFrame:
     """Distinct lines with the time and member of their invoice, of those sold ``when``."""
     invoices = store.invoices.select("invoice_id", "transaction_date", "member_id")
     invoices = invoices.where(F.col("transaction_date").isNotNull() if when is None else when)
@@ -46,10 +53,10 @@ def quarterly_sell_through(store: Store) -> DataFrame:
     down to one row per batch and quarter before they meet, so a best-seller is no heavier than
     any other batch. Without a count the share is null; without sales the units are 0.
     """
-    counts = _logged(store, "count").where("entry_date IS NOT NULL AND quantity IS NOT NULL")
+    counts = logged(store, "count").where("entry_date IS NOT NULL AND quantity IS NOT NULL")
     latest = F.max_by("quantity", F.struct("entry_date", "entry_id")).cast("bigint")
     closing = counts.groupBy("batch_id", _quarter("entry_date").alias("quarter")).agg(latest.alias("closing_stock"))
-    sold = _sales(store).groupBy("batch_id", _quarter("transaction_date").alias("quarter"))
+    sold = sales_lines(store).groupBy("batch_id", _quarter("transaction_date").alias("quarter"))
     sold = sold.agg(F.sum("quantity_sold").alias("units_sold"))
     units = F.coalesce(F.sum("units_sold"), F.lit(0))
     return (
@@ -98,8 +105,7 @@ def stock_substitutes(store: Store, as_of: AsOf = None, threshold: int = 20) ->
         F.sum("stock_quantity").alias("units"),
         F.min(F.when(F.col("stock_quantity") > 0, F.col("retail_price"))).alias("lowest_price"),
     )
-    named = F.transform(F.split(F.lower("active_ingredient"), "[+]"), lambda part: F.btrim(part, F.lit(_WHITE_SPACE)))
-    ingredients = F.array_sort(F.array_distinct(F.filter(named, lambda part: part != "")))
+    ingredients = F.array_sort(F.array_distinct(ingredient_names("active_ingredient")))
     medicines = (
         store.medicines.select("medicine_id", ingredients.alias("ingredients"), _plain("dosage_form").alias("form"))
         .distinct()
@@ -146,7 +152,7 @@ def purchase_order_proposal(store: Store, as_of: AsOf = None, days: int = 90) ->
     """
     start = F.date_sub(as_of_date(as_of), days).cast("timestamp_ntz")
     recent = (F.col("transaction_date") >= start) & (F.col("transaction_date") < as_of_midnight(as_of))
-    sold = _sales(store, recent).groupBy("batch_id").agg(F.sum("quantity_sold").alias("sold"))
+    sold = sales_lines(store, recent).groupBy("batch_id").agg(F.sum("quantity_sold").alias("sold"))
     usable = F.when(F.col("expiry_date") >= as_of_date(as_of), F.col("stock_quantity"))
     newest = F.max_by(F.struct("supplier_name", "wholesale_price"), F.struct("manufacture_date", "batch_id"))
     needs = (
@@ -255,7 +261,7 @@ def expired_sale_recall(store: Store) -> DataFrame:
     """
     batches = store.batches.select("batch_id", "medicine_id", "expiry_date")
     found = (
-        _sales(store)
+        sales_lines(store)
         .join(batches, "batch_id")
         .where(F.to_date("transaction_date") > F.col("expiry_date"))
         .groupBy("batch_id", "member_id", "medicine_id", "expiry_date")
@@ -287,7 +293,7 @@ GROUP BY 1, 2, 3, 4
 
 def supplier_lead_quality(store: Store, min_days: int = 180) -> DataFrame:
     """Share of each supplier's batches of which a delivery had under ``min_days`` of shelf life left."""
-    arrived = _logged(store, "delivery").groupBy("batch_id").agg(F.max("entry_date").alias("latest"))
+    arrived = logged(store, "delivery").groupBy("batch_id").agg(F.max("entry_date").alias("latest"))
     delivered = store.batches.join(arrived, "batch_id").where("latest IS NOT NULL AND expiry_date IS NOT NULL")
     short = F.count_if(F.date_diff("expiry_date", "latest") < min_days)
     return (
@@ -320,14 +326,14 @@ def monthly_waste(store: Store) -> DataFrame:
     batches = store.batches.where("expiry_date IS NOT NULL")
     first = F.min_by("quantity", F.struct("entry_date", -F.col("entry_id")))
     wasted = (
-        _logged(store, "count")
+        logged(store, "count")
         .where(whole)
         .join(batches.select("batch_id", "expiry_date"), "batch_id")
         .where("entry_date > expiry_date")
         .groupBy("batch_id")
         .agg(F.greatest(first, F.lit(0)).cast("bigint").alias("wasted"))
     )
-    delivered = _logged(store, "delivery").where(whole).distinct().groupBy("batch_id")
+    delivered = logged(store, "delivery").where(whole).distinct().groupBy("batch_id")
     delivered = delivered.agg(F.sum("quantity").alias("delivered"))
 
     def cost(units: str) -> Column:
