@@ -3,20 +3,27 @@
 Documents are ordered by content and then by id, so copies of a text lie side by side. Keys
 drawn in proportion to size give quantile boundaries that cut this order into many ranges;
 the exact size of every range then says which ranges a shard takes, and a range that would
-overfill its shard is divided inside. Everything runs in DataFrame functions.
+overfill its shard is divided inside. Large groups of copies get their shards first, whole, and
+the ranges fill the room that is left. Everything runs in DataFrame functions.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left, insort
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apothecary.llm.columns import free_name, other_columns
 from apothecary.llm.shared_tables import written
 
-#: Ranges per shard. A text whose copies fit into a range stays whole, so shards differ by a
-#: range's size at most, or by a document larger than that.
+#: Ranges per shard. Shards differ by a range's size at most, or by a document larger than that.
 RANGES_PER_SHARD = 64
+#: Copies that together take up more than this part of a range are placed as one. There can be
+#: no more such groups than ranges divided by this part, so their list is short at every size.
+LARGE_GROUP = 1 / 8
 #: Expected sampled keys per range; 40 shards draw about 20,000 keys whatever the input.
 SAMPLES_PER_RANGE = 8
 #: Bytes counted for a document besides its text.
@@ -70,6 +77,22 @@ def _long(value: int) -> str:
     return "(-9223372036854775807L - 1L)" if value == -(1 << 63) else f"({value}L)"
 
 
+def _homes(groups: list[tuple[int, int]], shards: int, quota: float) -> tuple[dict[int, int], list[float]]:
+    """A shard for each group of copies, and the room left in every shard.
+
+    The largest group goes first, each to the fullest shard that can hold it, so that other
+    shards stay empty for a group that needs several. A group that fits nowhere has none.
+    """
+    left = [(quota, shard) for shard in range(shards)]
+    homes = {}
+    for size, content in sorted(((n, c) for c, n in groups), reverse=True):
+        at = bisect_left(left, (size,))
+        if at < shards:
+            room, homes[content] = left.pop(at)
+            insort(left, (room - size, homes[content]))
+    return homes, [room for _, room in sorted((shard, room) for room, shard in left)]
+
+
 def balanced_shards(
     documents: DataFrame,
     shards: int,
@@ -83,7 +106,7 @@ def balanced_shards(
     ``text_crc32`` (unsigned; a null text counts as
     empty), ``shard`` from 0 and ``slot``, gapless
     from 0 within its shard in the order of content and id. Copies of a text share a shard
-    if they fit into a range. Rows equal in id and text are told apart by an arbitrary
+    unless they exceed the room of every shard. Rows equal in id and text are told apart by an arbitrary
     order. With fewer rows than shards some shards are empty. Input columns of these names
     are replaced.
     """
@@ -102,43 +125,50 @@ def balanced_shards(
         "shard-keys",
     )
     total = rows.agg(F.sum("size").alias("n")).first()["n"] or 0
+    quota = max(total, 1) / shards
+    range_bytes = quota / ranges_per_shard
+    copied = rows.groupBy("content").agg(F.sum("size").alias("n"), F.count("*").alias("rows"))
+    large = copied.where((F.col("rows") > 1) & (F.col("n") > range_bytes * LARGE_GROUP)).collect()
+    homes, room = _homes([(g.content, g.n) for g in large], shards, quota)
+    listed = F.lit(json.dumps([{"content": content, "home": home} for content, home in homes.items()]))
+    listed = F.from_json(listed, "array<struct<content: bigint, home: int>>")
+    at_home = rows.sparkSession.range(1).select(F.inline(listed))
     cuts = _boundaries(rows, total, shards * ranges_per_shard)
-    ranged = rows.withColumn("range", _range_of(cuts))
+    ranged = (
+        rows.withColumn("range", _range_of(cuts))
+        .join(F.broadcast(at_home), "content", "left")
+        .withColumn("loose", F.when(F.col("home").isNull(), F.col("size")).otherwise(0))
+    )
 
     # One small row per range: the driver and a single window task handle only these.
-    ranges = ranged.groupBy("range").agg(F.sum("size").alias("n"), F.count("*").alias("rows"))
+    ranges = ranged.groupBy("range").agg(F.sum("loose").alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.select(
-        "range",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("bytes_before"),
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
-    )
+    starts = ranges.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("bytes_before"))
     by_key = Window.partitionBy("range").orderBy("content", "tie")
     copies = Window.partitionBy("range", "content")
     so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset = F.col("bytes_before") + F.sum("size").over(so_far) - F.col("size")
+    offset = F.col("bytes_before") + F.sum("loose").over(so_far) - F.col("loose")
     placed = (
         ranged.join(F.broadcast(starts), "range")
-        .withColumns(
-            {
-                "offset": offset,
-                "row": F.col("rows_before") + F.row_number().over(by_key) - 1,
-            }
-        )
-        .withColumns(
-            {"first": F.min("offset").over(copies), "copy_bytes": F.sum("size").over(copies)}
-        )
+        .withColumn("offset", offset)
+        .withColumns({"first": F.min("offset").over(copies), "copy_bytes": F.sum("loose").over(copies)})
     )
-    quota = max(total, 1) / shards
-    whole = F.col("copy_bytes") <= quota / ranges_per_shard * 2
-    middle = F.when(whole, F.col("first") + F.col("copy_bytes") / 2).otherwise(
+    middle = F.when(F.col("copy_bytes") <= range_bytes, F.col("first") + F.col("copy_bytes") / 2).otherwise(
         F.col("offset") + F.col("size") / 2
     )
-    shard = F.least(F.floor(middle / F.lit(quota)), F.lit(shards - 1)).cast("int")
+    ends = F.array(*(F.lit(float(end)) for end in list(accumulate(room))[:-1])).cast("array<double>")
+    shard = F.coalesce("home", F.size(F.filter(ends, lambda end: end <= F.col("middle"))))
+    within = Window.partitionBy("range", "shard").orderBy("content", "tie")
     placed = written(
-        placed.select(rest, "size", "text_crc32", shard.alias("shard"), "row"), "shard-places"
+        placed.withColumn("middle", middle)
+        .withColumn("shard", shard.cast("int"))
+        .select(rest, "size", "text_crc32", "shard", "range", F.row_number().over(within).alias("row")),
+        "shard-places",
     )
-    firsts = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
-    return placed.join(F.broadcast(firsts), "shard").select(
-        f"{rest}.*", "size", "text_crc32", "shard", (F.col("row") - F.col("first_row")).alias("slot")
+    # A range's rows lie in few shards, so this table is about as small as that of the ranges.
+    pieces = placed.groupBy("shard", "range").agg(F.count("*").alias("rows"))
+    earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("shard", "range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_slot"))
+    return placed.join(F.broadcast(pieces), ["shard", "range"]).select(
+        f"{rest}.*", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("row") - 1).alias("slot")
     )

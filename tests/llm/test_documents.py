@@ -55,6 +55,7 @@ def test_line_rules_count_documents_in_hosts_of_any_size(spark):
 def test_shards_are_even_and_copies_stay_together(spark):
     draw = random.Random(1)
     texts = ["y" * draw.randrange(400) for _ in range(3000)] + ["same text"] * 5 + ["hot" * 30] * 1500 + [None, ""]
+    texts += ["half a shard" * 10] * 370 + ["a fifth" * 20] * 130
     rows = shards.balanced_shards(table(spark, texts), 8).collect()
     sizes, slots = Counter(), {}
     for r in rows:
@@ -64,7 +65,10 @@ def test_shards_are_even_and_copies_stay_together(spark):
     assert len(rows) == len(texts) and set(sizes) == set(range(8))
     assert max(sizes.values()) <= 1.1 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert len({r.shard for r in rows if texts[r.doc_id] == "same text"}) == 1
+    for text in ("same text", texts[-131], texts[-1]):
+        assert len({r.shard for r in rows if texts[r.doc_id] == text}) == 1
+    hot = {r.shard for r in rows if (texts[r.doc_id] or "").startswith("hot")}
+    assert 2 <= len(hot) <= 4  # they exceed a shard
     assert shards.balanced_shards(table(spark, []), 8).count() == 0
 
 
