@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apothecary.functions.skew import join_spread
 from apothecary.sources.schema import TABLE_NAMES, TABLES, TableSpec
 from apothecary.sources.store import (
     Store,
@@ -57,12 +58,12 @@ def foreign_key_violations(store: Store) -> DataFrame:
     for name in TABLE_NAMES:
         spec = TABLES[name]
         for column, (parent, parent_key) in spec.references.items():
-            parents = store.table(parent).select(F.col(parent_key).alias("_parent_key"))
+            parents = store.table(parent).select(F.col(parent_key).alias("value"))
             child = store.table(name).filter(F.col(column).isNotNull()).select(
                 F.col(spec.key).alias("key"), F.col(column).alias("value")
             )
             parts.append(
-                child.join(parents, child["value"] == parents["_parent_key"], "left_anti").select(
+                join_spread(child, parents, "value", "left_anti").select(
                     F.lit(name).alias("table_name"),
                     "key",
                     F.lit(column).alias("column_name"),
