@@ -196,7 +196,10 @@ def test_recommendations_are_complete_beside_a_buyer_of_nearly_everything(spark)
         ],
     )
     got = {m: set() for m in baskets_of}
-    for row in models.product_recommendations(store, n=10).collect():
+    recommended = models.product_recommendations(store, n=10)
+    # Members are scored where their factors lie: no candidate is written to disk for a later step.
+    assert "CartesianProduct" not in recommended._jdf.queryExecution().toString()
+    for row in recommended.collect():
         got[row["member_id"]].add(row["medicine_id"])
     assert got["M0"] == {"P28", "P29"}
     for member in ("M1", "M2", "M3"):
