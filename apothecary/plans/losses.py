@@ -5,6 +5,8 @@ Rows repeated verbatim count once here; lines that share a line_id but differ co
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,6 @@ from apothecary.functions.measures import TOTAL_MONEY
 from apothecary.plans.stock import logged, sales_lines
 from apothecary.sources.store import Store
 
-#: Days are numbered from year 0 on, which takes so many binary digits up to the year 9999.
-_DAY_BITS = 22
-_DAYS_BEFORE_1970 = 719_528
-
 
 def _value(units: str) -> Column:
     return (F.col(units).cast("decimal(20,0)") * F.col("wholesale_price")).cast(TOTAL_MONEY)
@@ -111,50 +109,48 @@ FROM missed LEFT JOIN batches USING (batch_id)
 """
 
 
+def _units_passed_over(sold: pa.Table, spans: pa.Table) -> pa.Table:
+    """The spans of one medicine with ``passed_over_units``: units sold in them that expire after their end.
+
+    Spans are taken from the latest end to the earliest. Sales that expire later are added up by
+    day on the way, so each sale is added once, and a span sums the days that it covers.
+    """
+
+    def column(table: pa.Table, name: str) -> np.ndarray:
+        return table[name].cast(pa.int64()).to_numpy()
+
+    sold, spans = (table.sort_by([("expiry", "descending")]) for table in (sold, spans))
+    units, last = column(sold, "sold"), column(spans, "expiry")
+    days, place = np.unique(column(sold, "day"), return_inverse=True)
+    later = np.searchsorted(-column(sold, "expiry"), -last, side="left")
+    begin, end = np.searchsorted(days, column(spans, "first")), np.searchsorted(days, last, side="right")
+    by_day, passed, added = np.zeros(len(days), np.int64), np.zeros(len(last), np.int64), 0
+    for k, upto in enumerate(later):
+        np.add.at(by_day, place[added:upto], units[added:upto])
+        passed[k], added = by_day[begin[k] : end[k]].sum(), upto
+    return spans.append_column("passed_over_units", pa.array(passed))
+
+
 def _sold_later_expiring(sold: DataFrame, spans: DataFrame) -> DataFrame:
     """Adds ``passed_over_units`` to spans of days: units sold in them that expire after their end.
 
-    ``sold`` has units per medicine, expiry date and day; ``spans`` has different rows of medicine,
-    first_day and expiry_date, the last day. Pairing every span with every sale of its medicine would
-    take their product. Instead each sale is added to one block of days of every length 1, 2, 4 and so
-    on. The days before any day are at most one block of each length, and a running total by expiry
-    gives each block's units that expire later.
+    ``sold`` has one row per medicine, expiry date and day, so what a medicine can bring to its
+    group is bounded by the calendar, not by its sales. ``spans`` has different rows of medicine,
+    first_day and expiry_date, the last day.
     """
-
-    def number(day: str) -> Column:
-        return F.unix_date(day) + _DAYS_BEFORE_1970
-
-    bits = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS))).alias("bit")
-    expiry = F.unix_date("expiry_date").alias("expiry")
-    in_blocks = (
-        sold.select("medicine_id", expiry, number("day").alias("day"), "sold", bits)
-        .withColumn("block", F.expr("shiftright(day, bit)"))
-        .where("block % 2 = 0")  # the blocks that begin a span of days
-        .groupBy("medicine_id", "bit", "block", "expiry")
-        .agg(F.sum("sold").alias("sold"))
+    sold = sold.select("medicine_id", F.unix_date("expiry_date").alias("expiry"), F.unix_date("day").alias("day"), "sold")
+    first, expiry = F.unix_date("first_day").alias("first"), F.unix_date("expiry_date").alias("expiry")
+    spans = spans.select(F.col("medicine_id").alias("medicine"), first, expiry)
+    found = (
+        sold.groupBy("medicine_id")
+        .cogroup(spans.groupBy("medicine"))
+        .applyInArrow(_units_passed_over, "medicine string, first int, expiry int, passed_over_units bigint")
     )
-    ends = F.explode(
-        F.array(
-            F.struct((number("expiry_date") + 1).alias("before"), F.lit(1).alias("sign")),
-            F.struct(number("first_day").alias("before"), F.lit(-1).alias("sign")),
-        )
-    ).alias("end")
-    asked = (
-        spans.select("medicine_id", "first_day", "expiry_date", expiry, ends)
-        .select("*", bits)
-        .withColumn("block", F.expr("shiftright(end.before, bit)"))
-        .where("block % 2 = 1")
-        .withColumns({"block": F.col("block") - 1, "sign": F.col("end.sign")})
-        .drop("end")
-    )
-    later = Window.partitionBy("medicine_id", "bit", "block").orderBy(-F.col("expiry"))
-    later = later.rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        in_blocks.unionByName(asked, allowMissingColumns=True)
-        .withColumn("units", F.sum("sold").over(later) * F.col("sign"))
-        .where("units IS NOT NULL")
-        .groupBy("medicine_id", "first_day", "expiry_date")
-        .agg(F.sum("units").alias("passed_over_units"))
+    return found.select(
+        F.col("medicine").alias("medicine_id"),
+        F.date_from_unix_date("first").alias("first_day"),
+        F.date_from_unix_date("expiry").alias("expiry_date"),
+        "passed_over_units",
     )
 
 

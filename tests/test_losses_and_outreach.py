@@ -53,7 +53,9 @@ def test_passed_over_units_equal_those_of_every_pair(spark):
             units = min(b[3], passed)
             expected.add((b[0], b[1], b[7], passed, units, b[4] and units * b[4]))
     store = make_store(spark, batches=batches, invoices=invoices, invoice_lines=lines, stock_log=log)
-    assert len(expected) > 3 and rows(losses.passed_over_batches(store)) == expected
+    found = losses.passed_over_batches(store)
+    assert len(expected) > 3 and rows(found) == expected
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no sale is copied
 
 
 def test_double_doses_within_thirty_days(spark):
