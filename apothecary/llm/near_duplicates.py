@@ -33,8 +33,8 @@ from apothecary.llm.columns import free_name, other_columns
 from apothecary.llm.components import component_labels
 from apothecary.llm.shared_tables import written
 from apothecary.llm.text_hashes import (
+    HashPlaces,
     mix,
-    places_in,
     shingles,
     slices_by_size,
     spaced_word_bytes,
@@ -114,11 +114,13 @@ def _described(documents: DataFrame, text_col: str, n: int, percent: int) -> Dat
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = HashPlaces(common)
         for whole in batches:
             for batch in slices_by_size(whole, text_col, _BATCH_BYTES):
                 keys, sizes, outlines, heads = [], [], [], []
-                for own in _sets(batch.column(text_col), n):
-                    at = places_in(common, own)
+                sets = list(_sets(batch.column(text_col), n))
+                found = places.of(np.concatenate(sets))
+                for own, at in zip(sets, np.split(found, np.cumsum([*map(len, sets)])[:-1]), strict=True):
                     if (at >= 0).any():
                         own = own[np.argsort(np.where(at >= 0, times[at], 0), kind="stable")]
                     keys.append(_set_hash(own) if len(own) else None)

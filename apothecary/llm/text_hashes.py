@@ -73,6 +73,31 @@ def places_in(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+class HashPlaces:
+    """Finds hashes in a sorted array of different ones, made once for many searches.
+
+    Hashes are spread evenly, so their leading bits tell almost exactly where each stands.
+    ``bits`` is the number of bits that the hashes have.
+    """
+
+    def __init__(self, keys: np.ndarray, bits: int = 64):
+        self.keys = np.append(keys, np.uint64(2**64 - 1))  # every search ends there at the latest
+        leading = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(bits - leading)
+        sizes = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << leading)
+        self.first = (np.cumsum(sizes) - sizes).astype(np.int32)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash stands, or -1."""
+        at = self.first[(hashes >> self.shift).astype(np.int64)]
+        left = np.flatnonzero(self.keys[at] < hashes)
+        while len(left):
+            at[left] += 1
+            left = left[self.keys[at[left]] < hashes[left]]
+        at[(self.keys[at] != hashes) | (at == len(self.keys) - 1)] = -1
+        return at
+
+
 @dataclass
 class Words:
     """Word hashes of a batch; text i has ``hashes[starts[i]:starts[i + 1]]``.

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -97,3 +98,16 @@ def test_a_passage_quoted_by_many_unlike_texts_does_not_pair_them(spark, monkeyp
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
     assert got == {i: i - 20_000 if i >= 20_000 else i for i, _ in rows}
     assert sum(compared) < 2000  # 200 texts that quote the passage would make 19,900 pairs
+
+
+def test_a_text_costs_no_more_with_many_frequent_runs_of_words(spark, monkeypatch):
+    """Made-up hashes; going through all of them for each of the short texts would take minutes."""
+    texts = spark.range(10_000).selectExpr("id", "concat('a b c d ', id) AS text").coalesce(1)
+    seconds = []
+    for n in (1000, 2_000_000):
+        frequent = np.unique(np.random.default_rng(2).integers(0, 1 << 63, n, dtype=np.uint64))
+        monkeypatch.setattr(near_duplicates, "_frequent", lambda *_, f=frequent: (f, np.full(len(f), 9)))
+        start = time.monotonic()
+        assert near_duplicates._described(texts, "text", 4, 85).agg({"n_shingles": "sum"}).first()[0] == 20_000
+        seconds.append(time.monotonic() - start)
+    assert seconds[1] < 3 * seconds[0] + 10

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from apothecary.llm.text_hashes import shingles, spaced_word_bytes, words_of
+from apothecary.llm.text_hashes import HashPlaces, shingles, spaced_word_bytes, words_of
 
 TEXTS = st.lists(st.one_of(st.none(), st.text(alphabet="aBbéÉ \t\n\x0b.", max_size=30)), max_size=8)
 
@@ -40,3 +40,13 @@ def test_a_word_longer_than_a_stretch_is_one_word():
     assert found.counts().tolist() == [3, 1]
     assert found.hashes[1] == found.hashes[3]
     assert len(np.unique(found.hashes)) == 3
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.sets(st.integers(0, 2**56 - 1)), st.lists(st.integers(0, 2**56 - 1)), st.sampled_from([56, 64]))
+def test_places_of_hashes(keys, others, bits):
+    keys = sorted(keys)
+    places = HashPlaces(np.array(keys, dtype=np.uint64), bits)
+    wanted = [*keys, *others, 0, 2**bits - 1]
+    expected = [keys.index(h) if h in keys else -1 for h in wanted]
+    assert places.of(np.array(wanted, dtype=np.uint64)).tolist() == expected
