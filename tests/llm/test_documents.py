@@ -4,8 +4,11 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from apothecary.llm import decontamination, language, line_rules, ngram_scores, pseudonyms, quality, shards
@@ -209,3 +212,21 @@ def test_scores_see_two_words_of_context_by_default(spark):
 def test_digest_of_no_items(spark):
     empty = spark.range(1).select(F.sha2(F.array_join(F.array().cast("array<string>"), ","), 256)).first()[0]
     assert empty == hashlib.sha256(b"").hexdigest()
+
+
+def test_totals_are_looked_up_faster_than_by_binary_search():
+    """Made-up hashes of a million words, each pair different."""
+    words, pairs = np.random.default_rng(4).integers(1, 1 << 56, (2, 1_000_000), dtype=np.uint64)
+    known = np.unique(np.concatenate([words, pairs]))
+    totals = pa.array([ngram_scores._planes(np.arange(len(known)))], pa.binary())
+    replies = pa.table({"turn": [0], "part": [0], "totals": totals})
+    taken = {"search": [], "totals": []}
+    for _ in range(3):
+        start = time.process_time()
+        places = [np.searchsorted(known, grams) for grams in (words, pairs)]
+        middle = time.process_time()
+        counts = ngram_scores._counts([words, pairs], replies, 1)
+        taken["search"].append(middle - start)
+        taken["totals"].append(time.process_time() - middle)
+        assert all((a == b).all() for a, b in zip(places, counts, strict=True))
+    assert min(taken["totals"]) < min(taken["search"])
