@@ -24,12 +24,18 @@ from apothecary.streaming.common import (
 KEPT_VERSIONS = 3
 
 
+def _write_version(result: DataFrame, version: int, out_dir: str) -> None:
+    # The few rows are shuffled into one file. Coalescing would have one task aggregate every
+    # partition and hold the memory of all.
+    one = result.withColumn("version", F.lit(version).cast("long")).repartition(1)
+    one.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/turn={version % KEPT_VERSIONS}")
+
+
 def _complete_to_folder(result: DataFrame, out_dir: str):
     # In complete mode every micro-batch carries the whole result, a few rows. Versions take turns
     # in a few folders, one file each, so readers always find the last complete one.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        one = batch.withColumn("version", F.lit(batch_id).cast("long")).coalesce(1)
-        one.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/turn={batch_id % KEPT_VERSIONS}")
+        _write_version(batch, batch_id, out_dir)
 
     return result.writeStream.outputMode("complete").foreachBatch(write_batch)
 

@@ -4,7 +4,9 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from apothecary.sources.schema import BATCHES, INVOICE_LINES, INVOICES, MEDICINES
 from apothecary.sources.store import Store
@@ -172,3 +174,14 @@ def test_a_line_that_lands_before_its_invoice_is_completed(spark, work):
     _land(spark, INVOICE_ROWS[0][:1] * 2, INVOICES.schema, f"{work}/invoices/b")
     # The invoice is stored twice, so each of its two lines comes twice.
     assert times() == [("L1", True, "Alpha")] * 4 + [("L2", False, "Alpha"), ("L3", False, None)]
+
+
+def test_a_running_result_is_not_aggregated_in_one_task(spark, work):
+    def task(batches):
+        for _ in batches:
+            yield pa.record_batch({"task": pa.array([TaskContext.get().partitionId()], pa.int32())})
+
+    aggregates._write_version(spark.range(0, 4, 1, 4).mapInArrow(task, "task int"), 0, work)
+    written = spark.read.parquet(work)
+    assert {row.task for row in written.collect()} == {0, 1, 2, 3}
+    assert len(written.inputFiles()) == 1
