@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 #: Rows that a task may hold in a hash table or sort at once.
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 250_000
 
 
 def parts_for(table: DataFrame) -> int:

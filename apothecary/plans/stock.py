@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apothecary.functions.measures import TOTAL_MONEY, as_of_date, as_of_midnight, percent, ratio
+from apothecary.functions.partitions import distinct_within, parts_for
 from apothecary.sources.store import Store
 
 AsOf = dt.date | str | None
@@ -35,11 +36,16 @@ def logged(store: Store, entry_type: str) -> DataFrame:
     return store.stock_log.where(_plain("entry_type") == entry_type)
 
 
-def sales_lines(store: Store, when: Column | None = None) -> DataFrame:
-    """Distinct lines with the time and member of their invoice, of those sold ``when``."""
+def sales_lines(store: Store, when: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Distinct lines with the time and member of their invoice, of those sold ``when``.
+
+    If only some ``columns`` are asked for, lines that agree in them and in the invoice are one.
+    """
     invoices = store.invoices.select("invoice_id", "transaction_date", "member_id")
     invoices = invoices.where(F.col("transaction_date").isNotNull() if when is None else when)
-    return store.invoice_lines.distinct().join(invoices.distinct(), "invoice_id")
+    lines = store.invoice_lines.select("invoice_id", *columns) if columns else store.invoice_lines
+    parts = parts_for(store.invoice_lines)
+    return distinct_within(lines, parts, "invoice_id").join(distinct_within(invoices, parts, "invoice_id"), "invoice_id")
 
 
 def _quarter(day: str) -> Column:
