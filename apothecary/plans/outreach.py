@@ -17,17 +17,13 @@ def duplicate_therapy_alerts(store: Store, days: int = 30) -> DataFrame:
     A purchase is involved if the lowest and the highest medicine_id around its day differ, so no
     purchases are paired. Ingredients are told apart without regard to case and white space.
     """
-    ingredient = F.explode(ingredient_names("active_ingredient")).alias("ingredient")
-    contents = store.medicines.select("medicine_id", ingredient).distinct()
+    contents = store.medicines.select("medicine_id", ingredient_names("active_ingredient").alias("ingredients"))
+    held = store.batches.select("batch_id", "medicine_id").join(contents, "medicine_id").distinct()
     bought = (
-        sales_lines(store)
-        .where("member_id IS NOT NULL")
+        sales_lines(store, F.expr("member_id IS NOT NULL AND transaction_date IS NOT NULL"), ["batch_id"])
         .select("member_id", "batch_id", F.to_date("transaction_date").alias("day"))
-        .distinct()
-        .join(store.batches.select("batch_id", "medicine_id"), "batch_id")
-        .select("member_id", "medicine_id", "day")
-        .distinct()
-        .join(contents, "medicine_id")
+        .join(held, "batch_id")
+        .select("member_id", "medicine_id", "day", F.explode("ingredients").alias("ingredient"))
     )
     around = Window.partitionBy("member_id", "ingredient").orderBy(F.unix_date("day")).rangeBetween(-days, days)
     return (

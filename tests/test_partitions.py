@@ -71,3 +71,10 @@ def test_sales_lines_shuffle_each_table_once(spark, no_broadcast):
     lines = stock.sales_lines(_store(spark, 100))
     assert _shuffles(lines) == 2
     assert lines.count() == 300
+
+
+def test_duplicate_therapy_reads_no_more_of_a_line_than_its_batch(spark, no_broadcast):
+    alerts = outreach.duplicate_therapy_alerts(_store(spark, 100))
+    assert "line_id" not in alerts._jdf.queryExecution().optimizedPlan().toString().split("Range")[0]
+    assert _shuffles(alerts) <= 8
+    assert alerts.count() == 50
