@@ -67,6 +67,15 @@ def test_basket_items_lie_in_small_partitions(spark, monkeypatch):
     assert len(sizes) == 30 and max(sizes) < 200
 
 
+def test_baskets_are_paired_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PART", 100)
+    store, parts = _store(spark, 1_000), []
+    cells = baskets.pair_cells
+    monkeypatch.setattr(baskets, "pair_cells", lambda *given: parts.append(cells(*given)) or parts[0])
+    assert baskets.product_pairs_unordered(store).count() == 10
+    assert parts[0].rdd.getNumPartitions() == partitions.parts_for(baskets.basket_items(store)) > 20
+
+
 def test_sales_lines_shuffle_each_table_once(spark, no_broadcast):
     lines = stock.sales_lines(_store(spark, 100))
     assert _shuffles(lines) == 2
