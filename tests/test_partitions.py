@@ -76,6 +76,13 @@ def test_baskets_are_paired_in_small_partitions(spark, monkeypatch):
     assert parts[0].rdd.getNumPartitions() == partitions.parts_for(baskets.basket_items(store)) > 20
 
 
+def test_campaign_is_found_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PART", 100)
+    found = marketing.expiry_campaign(_store(spark, 1_000), "2024-05-02")
+    assert found.rdd.getNumPartitions() == 30
+    assert found.count() == found.distinct().count() == 250
+
+
 def test_sales_lines_shuffle_each_table_once(spark, no_broadcast):
     lines = stock.sales_lines(_store(spark, 100))
     assert _shuffles(lines) == 2
