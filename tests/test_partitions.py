@@ -94,3 +94,10 @@ def test_duplicate_therapy_reads_no_more_of_a_line_than_its_batch(spark, no_broa
     assert "line_id" not in alerts._jdf.queryExecution().optimizedPlan().toString().split("Range")[0]
     assert _shuffles(alerts) <= 8
     assert alerts.count() == 50
+
+
+def test_member_summary_shuffles_whole_lines_once(spark, no_broadcast):
+    summary = members.member_summary(_store(spark, 100))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(keys=[line_id") == 2  # one distinct, in two steps
+    assert {(row.visits, row.units) for row in summary.collect()} == {(2, 6)}
