@@ -101,3 +101,19 @@ def test_member_summary_shuffles_whole_lines_once(spark, no_broadcast):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate(keys=[line_id") == 2  # one distinct, in two steps
     assert {(row.visits, row.units) for row in summary.collect()} == {(2, 6)}
+
+
+def test_merged_rows_are_shuffled_once(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), spark.range(1).withColumn("at", F.col("id")).schema, "id", buckets=2)
+    plans = []
+    rewrite = MergedTable.rewrite
+
+    def looked_at(self, keys, build, mark, **how):
+        plans.append((build(spark.createDataFrame([], self.schema)), how))
+        rewrite(self, keys, build, mark, **how)
+
+    monkeypatch.setattr(MergedTable, "rewrite", looked_at)
+    changes = spark.range(20).selectExpr("id % 10 AS id", "id AS at")
+    table.merge(changes, ["at"], "first")
+    assert _shuffles(plans[0][0]) == 1 and plans[0][1] == {"in_buckets": True}
+    assert sorted(map(tuple, table.rows().collect())) == [(i, i + 10) for i in range(10)]
