@@ -5,7 +5,8 @@ import re
 import pytest
 
 from apothecary.sources.schema import BATCHES, INVOICE_LINES, INVOICES, MEDICINES
-from apothecary.streaming import sales_fact
+from apothecary.sources.store import Store
+from apothecary.streaming import enrichment, sales_fact
 from tests.conftest import spark
 
 
@@ -41,3 +42,5 @@ def test_lines_are_not_shuffled_by_medicine(spark, large_tables, tmp_path, capsy
         _kept(spark, table, f"{tmp_path}/{i}") for i, table in enumerate(large_tables)
     ]
     assert _line_shuffles(sales_fact.completed_lines(lines, invoices, batches, medicines), capsys) == 2
+    store = Store(medicines, batches, None, None, None)
+    assert _line_shuffles(enrichment.with_products(lines, store), capsys) == 1
