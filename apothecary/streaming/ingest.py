@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from apothecary.functions.measures import month_label
+from apothecary.functions.partitions import parts_for
 from apothecary.sources.schema import INVOICE_LINES, INVOICES
 from apothecary.streaming.common import (
     ARRIVAL,
@@ -23,10 +22,7 @@ from apothecary.streaming.merged_table import BUCKETS, MergedTable
 
 # Partition column of the stored invoices: the 'yyyy-MM' of the sale time.
 SALE_MONTH = "sale_month"
-
-
-def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+MONTHS_A_YEAR = 12
 
 
 def ingest_invoices(
@@ -40,19 +36,19 @@ def ingest_invoices(
     """Appends arriving invoice rows to the stored table at ``table_dir``, dropping resent rows.
 
     A row resent verbatim, in the same or a later file, is stored once: each
-    micro-batch is made distinct and anti-joined (null-safe, all columns)
-    against the rows already stored by earlier batches. Stored rows are
-    partitioned by sale month, and a resent row has the same sale time, so
-    each batch reads back only the months it touches (a calendar-bounded
-    list). Rows are never repaired. The batch's own earlier output is excluded
-    from the check and replaced, so a replayed batch writes the same rows again.
+    micro-batch is grouped by all columns together with the rows already stored
+    by earlier batches. Stored rows are partitioned by sale month, and a resent
+    row has the same sale time, so each batch reads back only the months it
+    touches (a calendar-bounded list). Rows are shuffled once, by month and part
+    of a month, so that each task writes few files. Rows are never repaired. The
+    batch's own earlier output is excluded from the check and replaced, so a
+    replayed batch writes the same rows again.
     """
     columns = INVOICES.columns
     stored_schema = T.StructType([*INVOICES.schema.fields, T.StructField(SALE_MONTH, T.StringType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*columns).distinct().withColumn(SALE_MONTH, month_label()).persist()
-        rows = arrived
+        rows = batch.select(*columns, month_label().alias(SALE_MONTH), F.lit(True).alias("_new"))
         stored = read_batches(spark, table_dir, stored_schema, exclude_batch=batch_id)
         if stored is not None:
             months = [r[0] for r in rows.select(SALE_MONTH).distinct().collect()]
@@ -60,10 +56,20 @@ def ingest_invoices(
             in_months = F.col(SALE_MONTH).isin(known) if known else F.lit(False)
             if None in months:
                 in_months = in_months | F.col(SALE_MONTH).isNull()
-            candidates = stored.filter(in_months).select(*columns)
-            rows = rows.join(candidates, _same_row(rows, candidates, columns), "left_anti")
-        rows.write.mode("overwrite").partitionBy(SALE_MONTH).parquet(batch_folder(table_dir, batch_id))
-        arrived.unpersist()
+            rows = rows.unionByName(stored.filter(in_months).withColumn("_new", F.lit(False)))
+        parts = parts_for(rows)
+        part_of_month = F.pmod(F.hash("invoice_id"), F.lit(-(-parts // MONTHS_A_YEAR)))
+        (
+            rows.withColumn("_part", part_of_month)
+            .repartition(parts, SALE_MONTH, "_part")
+            .groupBy(SALE_MONTH, "_part", *columns)
+            .agg(F.min("_new").alias("_new"))
+            .where("_new")
+            .select(*columns, SALE_MONTH)
+            .write.mode("overwrite")
+            .partitionBy(SALE_MONTH)
+            .parquet(batch_folder(table_dir, batch_id))
+        )
 
     stream = read_arriving(spark, "invoices", source_dir, max_files_per_trigger)
     return run(stream.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)

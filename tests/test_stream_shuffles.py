@@ -1,12 +1,14 @@
 """Streams into stored tables shuffle many lines seldom and write few files."""
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 
 from apothecary.sources.schema import BATCHES, INVOICE_LINES, INVOICES, MEDICINES
 from apothecary.sources.store import Store
-from apothecary.streaming import enrichment, sales_fact
+from apothecary.streaming import enrichment, ingest, sales_fact
 from tests.conftest import spark
 
 
@@ -44,3 +46,14 @@ def test_lines_are_not_shuffled_by_medicine(spark, large_tables, tmp_path, capsy
     assert _line_shuffles(sales_fact.completed_lines(lines, invoices, batches, medicines), capsys) == 2
     store = Store(medicines, batches, None, None, None)
     assert _line_shuffles(enrichment.with_products(lines, store), capsys) == 1
+
+
+def test_each_month_of_a_batch_is_one_file_while_small(spark, large_tables, tmp_path):
+    rows = [
+        (f"V{i:03}", None, dt.datetime(2024, 1 + i % 12, 1), Decimal(i), "Cash", "K") for i in range(240)  # made up
+    ]
+    spark.createDataFrame(rows, INVOICES.schema).write.parquet(f"{tmp_path}/in")
+    ingest.ingest_invoices(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    stored = ingest.read_ingested_invoices(spark, f"{tmp_path}/out")
+    assert stored.count() == 240
+    assert len(stored.inputFiles()) == 12
